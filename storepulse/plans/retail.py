@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import feed, joins, reports
+from storepulse.operators import feed, joins, reports, scores, versions
 from storepulse.operators import rfm as rfm_ops
 from storepulse.sources.tables import (
     read_features,
@@ -240,6 +240,30 @@ def rfm_current_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_ops.rfm(feed.latest_version(read_sales(spark, data_dir)), "store_id")
 
 
+def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores scored 1 to 5 on recency, frequency and monetary value."""
+    table = rfm_stores(spark, data_dir)
+    return scores.rank_scores(
+        table, "store_id", "recency", "frequency", "monetary", keep=["recency", "frequency", "monetary"]
+    )
+
+
+def rfm_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored 1 to 5 on recency, frequency and monetary value."""
+    return scores.rank_scores(rfm_customers(spark, data_dir), "o_custkey", "Recency", "Frequency", "Monetary")
+
+
+def rfm_monetary_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate decile boundaries of customer monetary value."""
+    return scores.approx_bands(rfm_customers(spark, data_dir), "Monetary", bands=10)
+
+
+def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM per store at every month end over the current versions."""
+    act = rfm_ops.activity_exact(feed.latest_version(read_sales(spark, data_dir)), "store_id")
+    return versions.month_end_snapshots(act, "store_id")
+
+
 def streamed_sales_rfm(sales: DataFrame) -> DataFrame:
     """RFM per store over the sales rows as they stand (repeats and
     restatements counted)."""
@@ -584,3 +608,36 @@ activity AS (
   GROUP BY 1, 2)"""
 
 RFM_CURRENT_STORES_SQL = _rfm_sql(CURRENT_ACTIVITY_SQL, "store_id", "date", ("recency", "frequency", "monetary"))
+
+_SCORES_SQL = """
+WITH t AS ({table}),
+n AS (SELECT COUNT(*) AS n FROM t)
+SELECT {key}{keep}
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY {r} DESC) - 1) / (SELECT n FROM n)) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY {f} ASC) - 1) / (SELECT n FROM n)) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY {m} ASC) - 1) / (SELECT n FROM n)) AS INTEGER) AS m_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY {r} DESC) - 1) / (SELECT n FROM n)) AS INTEGER)::VARCHAR
+       || CAST(1 + floor(5 * (rank() OVER (ORDER BY {f} ASC) - 1) / (SELECT n FROM n)) AS INTEGER)::VARCHAR
+       || CAST(1 + floor(5 * (rank() OVER (ORDER BY {m} ASC) - 1) / (SELECT n FROM n)) AS INTEGER)::VARCHAR
+         AS rfm_code
+FROM t"""
+
+RFM_QUINTILE_SCORES_SQL = _SCORES_SQL.format(
+    table=RFM_STORES_SQL, key="store_id", keep=", recency, frequency, monetary,", r="recency", f="frequency",
+    m="monetary",
+)
+RFM_CUSTOMER_SCORES_SQL = _SCORES_SQL.format(
+    table=RFM_CUSTOMERS_SQL, key="o_custkey", keep=",", r="Recency", f="Frequency", m="Monetary"
+)
+
+RFM_MONTHLY_SNAPSHOTS_SQL = CURRENT_ACTIVITY_SQL + """,
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', MIN(date)), date_trunc('month', MAX(date)),
+                                     INTERVAL 1 MONTH)) AS DATE) AS m FROM activity),
+snaps AS (SELECT last_day(m) AS snapshot FROM months),
+upto AS (SELECT snapshot, store_id, date, amount FROM snaps JOIN activity ON activity.date <= snaps.snapshot),
+anchors AS (SELECT snapshot, MAX(date) AS anchor FROM upto GROUP BY snapshot)
+SELECT u.snapshot, store_id, CAST(anchor - MAX(date) AS INTEGER) AS recency, COUNT(*) AS frequency,
+       CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS monetary
+FROM upto u JOIN anchors a ON u.snapshot = a.snapshot
+GROUP BY u.snapshot, store_id, anchor"""

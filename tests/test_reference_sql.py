@@ -56,3 +56,16 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     table_dir = f"{data_root}/{folder}"
     df = getattr(retail, name)(spark, table_dir)
     assert_matches_sql(df, table_dir, PAIRS[name])
+
+
+SCORE_PAIRS = {
+    "rfm_quintile_scores": retail.RFM_QUINTILE_SCORES_SQL,
+    "rfm_customer_scores": retail.RFM_CUSTOMER_SCORES_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SCORE_PAIRS))
+def test_scores_match_reference_sql(spark, data_root, folder, name):
+    table_dir = f"{data_root}/{folder}"
+    assert_matches_sql(getattr(retail, name)(spark, table_dir), table_dir, SCORE_PAIRS[name])
