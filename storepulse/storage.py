@@ -33,3 +33,14 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df):
+    """Cut the lineage of a frame that iterative jobs read many times: a
+    reliable checkpoint in the shared checkpoint folder when the session
+    names one, else a persisted copy that Spark recomputes if lost."""
+    try:
+        work_root(spark)
+    except RuntimeError:
+        return df.persist()
+    return df.checkpoint(eager=True)
