@@ -60,13 +60,36 @@ def sum_cents(c: Column | str) -> Column:
     )
 
 
+MICROS = 1_000_000
+MICROS_PER_CENT = 10_000
+
+
+def exact_mean_cents(exact_total: Column, count: Column) -> Column:
+    """``exact_total / count`` rounded half away from zero to cents, as DOUBLE.
+
+    Computed on integers (micro-units divided by count x 10,000 with
+    integral division), so a mean that lies exactly on half a cent rounds
+    away from zero instead of going whichever way floating-point error
+    pushes it. NULL when the count is 0.
+    """
+    micros = (exact_total * F.lit(MICROS)).cast("decimal(38,0)")
+    unit = (count.cast("long") * F.lit(MICROS_PER_CENT)).cast("decimal(38,0)")
+    num = (F.abs(micros) * F.lit(2) + unit).cast("decimal(38,0)")
+    den = (unit * F.lit(2)).cast("decimal(38,0)")
+    # num - num % den is a multiple of den, so this division is exact.
+    whole = ((num - num % den) / den).cast("decimal(38,0)")
+    signed = F.when(micros < 0, -whole).otherwise(whole)
+    return F.when(count > 0, signed.cast("double") / F.lit(100.0))
+
+
 def mean_cents(c: Column | str) -> Column:
-    """Aggregate: mean of the non-NULL amounts, rounded to cents.
+    """Aggregate: mean of the non-NULL amounts, rounded half away from zero
+    to cents from the exact sum.
 
     NULL when the group has no non-NULL amount; NaN when any amount is NaN.
     """
     col = _col(c)
     return (
         F.when(F.count_if(is_nan(col)) > 0, F.lit(float("nan")))
-        .otherwise(F.round(F.avg(col), CENTS))
+        .otherwise(exact_mean_cents(exact_sum(col), F.count(col)))
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import feed, joins, reports, scores, versions
+from storepulse.operators import feed, joins, reports, scores, versions, wide
 from storepulse.operators import rfm as rfm_ops
 from storepulse.sources.tables import (
     read_features,
@@ -86,39 +86,51 @@ def describe_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.profile(retail_wide(spark, data_dir))
 
 
+def _wide_report(spark: SparkSession, data_dir: str, keys: list[str], stat: str, sort: bool = True) -> DataFrame:
+    """A grouped report of the wide table, computed from aggregated pieces
+    (see :mod:`storepulse.operators.wide`)."""
+    return wide.wide_sales_by(*_inputs(spark, data_dir), keys, stat, sort=sort)
+
+
 def sales_sum_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_by(retail_wide(spark, data_dir), ["store_type"], "sum")
+    """Total weekly sales per store type, in cents, NULL type first."""
+    return _wide_report(spark, data_dir, ["store_type"], "sum")
 
 
 def sales_avg_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_by(retail_wide(spark, data_dir), ["store_type"], "avg")
+    """Mean weekly sales per store type, in cents."""
+    return _wide_report(spark, data_dir, ["store_type"], "avg")
 
 
 def row_count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_by(retail_wide(spark, data_dir), ["store_type"], "count")
+    """Wide-table rows per store type, rows without sales included."""
+    return _wide_report(spark, data_dir, ["store_type"], "count")
 
 
 def sales_by_date_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_by(retail_wide(spark, data_dir), ["date", "store_type"], "sum")
+    """Weekly sales time series per store type."""
+    return _wide_report(spark, data_dir, ["date", "store_type"], "sum")
 
 
 def sales_by_dept_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_by(retail_wide(spark, data_dir), ["dept", "store_type"], "sum")
+    """Total sales per department and store type."""
+    return _wide_report(spark, data_dir, ["dept", "store_type"], "sum")
 
 
 def sales_by_date_dept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_by(retail_wide(spark, data_dir), ["date", "dept"], "sum")
+    """Weekly sales time series per department."""
+    return _wide_report(spark, data_dir, ["date", "dept"], "sum")
 
 
 def dept_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of each department's weekly totals, exact quartiles."""
-    weekly = reports.sales_by(retail_wide(spark, data_dir), ["date", "dept"], "sum", sort=False)
+    weekly = _wide_report(spark, data_dir, ["date", "dept"], "sum", sort=False)
     return reports.box_stats(weekly, ["dept"], "weekly_sales_sum")
 
 
 def dept_box_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of each department's weekly totals, sketched quartiles."""
-    weekly = reports.sales_by(retail_wide(spark, data_dir), ["date", "dept"], "sum", sort=False)
+    weekly = _wide_report(spark, data_dir, ["date", "dept"], "sum", sort=False)
     return reports.box_stats_approx(weekly, ["dept"], "weekly_sales_sum")
 
 
@@ -329,11 +341,18 @@ SALES_SUM_BY_TYPE_SQL = WIDE_CTE_SQL + f"""
 SELECT store_type, {_sum_cents_sql('weekly_sales')} AS weekly_sales_sum
 FROM wide GROUP BY store_type ORDER BY store_type NULLS FIRST"""
 
-SALES_AVG_BY_TYPE_SQL = WIDE_CTE_SQL + """
+SALES_AVG_BY_TYPE_SQL = WIDE_CTE_SQL + """,
+m AS (SELECT store_type, count_if(isnan(weekly_sales)) AS nans, COUNT(weekly_sales) AS n,
+             SUM(CAST(CAST(CASE WHEN NOT isnan(weekly_sales) THEN weekly_sales END AS DECIMAL(28, 6))
+                      * 1000000 AS HUGEINT)) AS micros
+      FROM wide GROUP BY store_type)
 SELECT store_type,
-       CASE WHEN count_if(isnan(weekly_sales)) > 0 THEN CAST('NaN' AS DOUBLE)
-            ELSE ROUND(AVG(weekly_sales), 2) END AS weekly_sales_avg
-FROM wide GROUP BY store_type ORDER BY store_type NULLS FIRST"""
+       CASE WHEN nans > 0 THEN CAST('NaN' AS DOUBLE)
+            WHEN n = 0 THEN NULL
+            ELSE (CASE WHEN micros < 0 THEN -1 ELSE 1 END)
+                 * CAST((2 * abs(micros) + n * 10000) // (2 * n * 10000) AS DOUBLE) / 100.0 END
+         AS weekly_sales_avg
+FROM m ORDER BY store_type NULLS FIRST"""
 
 ROW_COUNT_BY_TYPE_SQL = WIDE_CTE_SQL + """
 SELECT store_type, COUNT(*) AS count FROM wide GROUP BY store_type ORDER BY store_type NULLS FIRST"""
