@@ -4,6 +4,7 @@ from storepulse.functions.dates import (
     DAY_FIRST_PATTERN,
     loaded_after_days,
     midnight_utc,
+    parse_date,
     parse_day_first,
     unix_day_of,
     utc_date_of,
@@ -28,6 +29,7 @@ __all__ = [
     "loaded_after_days",
     "mean_cents",
     "midnight_utc",
+    "parse_date",
     "parse_day_first",
     "round_cents",
     "sum_cents",

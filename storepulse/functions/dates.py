@@ -39,6 +39,20 @@ def parse_day_first(text: Column | str, strict: bool = False) -> Column:
     return F.when(c.rlike(DAY_FIRST_SHAPE), F.try_to_date(c, DAY_FIRST_PATTERN))
 
 
+def parse_date(text: Column | str, fmt: str = DAY_FIRST_PATTERN, strict: bool = False) -> Column:
+    """Parse date text with the pattern ``fmt``.
+
+    The default day-first pattern uses the strict shape check of
+    :func:`parse_day_first`; any other pattern is applied as Spark's
+    datetime pattern. Unparsable text gives NULL, or raises with
+    ``strict=True``.
+    """
+    if fmt == DAY_FIRST_PATTERN:
+        return parse_day_first(text, strict)
+    c = _col(text)
+    return F.to_date(c, fmt) if strict else F.try_to_date(c, fmt)
+
+
 def unix_day_of(ts: Column | str) -> Column:
     """Calendar day number (days since 1970-01-01) of a timestamp, in UTC.
 

@@ -193,3 +193,53 @@ def approx_stores_per_week(sales: DataFrame, stores: DataFrame, rsd: float = 0.0
         .groupBy("date", "store_type")
         .agg(F.approx_count_distinct("store_id", rsd).alias("n_stores"))
     )
+
+
+CONDITIONS = ["temperature", "fuel_price", "cpi", "unemployment"]
+
+
+def store_week_sales(sales: DataFrame) -> DataFrame:
+    """Total sales per store and week over complete rows (store, parsed
+    date, amount neither NULL nor NaN), in cents, with the week's holiday
+    flag: true when any of its rows is flagged as a holiday."""
+    from storepulse.functions.money import is_present_amount, round_cents, to_exact
+
+    complete = sales.where(
+        F.col("store_id").isNotNull() & F.col("date").isNotNull() & is_present_amount("weekly_sales")
+    )
+    return complete.groupBy("store_id", "date").agg(
+        round_cents(F.sum(to_exact("weekly_sales"))).alias("week_sales"),
+        F.bool_or("is_holiday").alias("is_holiday"),
+    )
+
+
+def condition_correlations(week_sales: DataFrame, features: DataFrame, store_types: DataFrame) -> DataFrame:
+    """Pearson correlation of store-week sales with each weekly condition,
+    per store type, over store-weeks with both sales and a features row
+    (repeated features rows of a store-week are averaged first).
+    ``store_types`` holds one row per store: store_id, store_type."""
+    conditions = (
+        features.where(F.col("store_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("store_id", "date")
+        .agg(*[F.avg(c).alias(c) for c in CONDITIONS])
+    )
+    joined = week_sales.join(conditions, ["store_id", "date"], "inner").join(store_types, "store_id", "left")
+    return joined.groupBy("store_type").agg(
+        F.count(F.lit(1)).alias("n_weeks"),
+        *[F.corr("week_sales", c).alias(f"corr_{c}") for c in CONDITIONS],
+    )
+
+
+def holiday_lift(week_sales: DataFrame, store_types: DataFrame) -> DataFrame:
+    """Mean store-week sales in holiday weeks and in other weeks per store
+    type, the store-weeks behind each mean, and the lift (holiday mean over
+    other mean, minus one; NULL when either mean is missing or zero)."""
+    typed = week_sales.where(F.col("is_holiday").isNotNull()).join(store_types, "store_id", "left")
+    g = typed.groupBy("store_type").agg(
+        F.count_if(F.col("is_holiday")).alias("holiday_weeks"),
+        F.avg(F.when(F.col("is_holiday"), F.col("week_sales"))).alias("holiday_mean"),
+        F.count_if(~F.col("is_holiday")).alias("other_weeks"),
+        F.avg(F.when(~F.col("is_holiday"), F.col("week_sales"))).alias("other_mean"),
+    )
+    lift = F.when(F.col("other_mean") != 0, F.col("holiday_mean") / F.col("other_mean") - F.lit(1.0))
+    return g.select("store_type", "holiday_weeks", "holiday_mean", "other_weeks", "other_mean", lift.alias("lift"))

@@ -276,6 +276,24 @@ def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.month_end_snapshots(act, "store_id")
 
 
+def _conformed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.stores_conformed(read_stores(spark, data_dir)).select("store_id", "store_type")
+
+
+def sales_condition_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of store-week sales with temperature, fuel price, CPI and
+    unemployment, per conformed store type."""
+    f, s, _ = _inputs(spark, data_dir)
+    return reports.condition_correlations(reports.store_week_sales(s), f, _conformed_types(spark, data_dir))
+
+
+def store_type_holiday_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holiday-week versus other-week mean store-week sales per conformed
+    store type."""
+    _, s, _ = _inputs(spark, data_dir)
+    return reports.holiday_lift(reports.store_week_sales(s), _conformed_types(spark, data_dir))
+
+
 def streamed_sales_rfm(sales: DataFrame) -> DataFrame:
     """RFM per store over the sales rows as they stand (repeats and
     restatements counted)."""
@@ -660,3 +678,34 @@ SELECT u.snapshot, store_id, CAST(anchor - MAX(date) AS INTEGER) AS recency, COU
        CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS monetary
 FROM upto u JOIN anchors a ON u.snapshot = a.snapshot
 GROUP BY u.snapshot, store_id, anchor"""
+
+_STORE_WEEKS_SQL = f"""
+WITH {TYPED_INPUTS_SQL},
+types AS ({STORES_CONFORMED_SQL}),
+weeks AS (SELECT store_id, date,
+                 CAST(ROUND(SUM(CAST(weekly_sales AS DECIMAL(28, 6))), 2) AS DOUBLE) AS week_sales,
+                 bool_or(is_holiday) AS is_holiday
+          FROM s WHERE store_id IS NOT NULL AND date IS NOT NULL
+                   AND weekly_sales IS NOT NULL AND NOT isnan(weekly_sales)
+          GROUP BY 1, 2)"""
+
+SALES_CONDITION_CORRELATIONS_SQL = _STORE_WEEKS_SQL + """,
+cond AS (SELECT store_id, date, AVG(temperature) AS temperature, AVG(fuel_price) AS fuel_price,
+                AVG(cpi) AS cpi, AVG(unemployment) AS unemployment
+         FROM f WHERE store_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2)
+SELECT t.store_type, COUNT(*) AS n_weeks,
+       corr(week_sales, temperature) AS corr_temperature, corr(week_sales, fuel_price) AS corr_fuel_price,
+       corr(week_sales, cpi) AS corr_cpi, corr(week_sales, unemployment) AS corr_unemployment
+FROM weeks w JOIN cond c USING (store_id, date) LEFT JOIN types t USING (store_id)
+GROUP BY t.store_type"""
+
+STORE_TYPE_HOLIDAY_LIFT_SQL = _STORE_WEEKS_SQL + """,
+g AS (SELECT t.store_type, count_if(is_holiday) AS holiday_weeks,
+             AVG(CASE WHEN is_holiday THEN week_sales END) AS holiday_mean,
+             count_if(NOT is_holiday) AS other_weeks,
+             AVG(CASE WHEN NOT is_holiday THEN week_sales END) AS other_mean
+      FROM weeks w LEFT JOIN types t USING (store_id)
+      WHERE is_holiday IS NOT NULL GROUP BY t.store_type)
+SELECT store_type, holiday_weeks, holiday_mean, other_weeks, other_mean,
+       CASE WHEN other_mean <> 0 THEN holiday_mean / other_mean - 1.0 END AS lift
+FROM g"""

@@ -72,11 +72,12 @@ def read_schema(columns: list[tuple[str, str]]) -> T.StructType:
     return T.StructType([T.StructField(n, _SPARK_TYPES[t], True) for n, t in columns])
 
 
-def _reader(spark: SparkSession, pattern: str):
+def _reader(spark: SparkSession, pattern: str, header: bool = True, sep: str = ","):
     return (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
-        .option("header", "true")
+        .option("header", str(header).lower())
+        .option("sep", sep)
     )
 
 
@@ -86,6 +87,8 @@ def read_csv_declared(
     columns: list[tuple[str, str]],
     pattern: str = "*.csv",
     null_value: str | None = NULL_TOKEN,
+    header: bool = True,
+    sep: str = ",",
 ) -> DataFrame:
     """Read CSV files under ``path`` whose names match ``pattern`` with a
     declared schema bound by position, whatever the header says.
@@ -95,7 +98,7 @@ def read_csv_declared(
     parse as its type is NULL and the row is kept. Date columns are parsed
     day first (``dd/MM/yyyy``), NULL otherwise.
     """
-    reader = _reader(spark, pattern).option("mode", "PERMISSIVE").option("enforceSchema", "true")
+    reader = _reader(spark, pattern, header, sep).option("mode", "PERMISSIVE").option("enforceSchema", "true")
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     df = reader.schema(read_schema(columns)).csv(path)
@@ -105,10 +108,12 @@ def read_csv_declared(
     return df
 
 
-def read_csv_inferred(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, pattern: str = "*.csv", header: bool = True, sep: str = ","
+) -> DataFrame:
     """Read CSV files with their header and Spark-inferred column types, as a
     first look at an unknown file. Inference scans the data once."""
-    return _reader(spark, pattern).option("inferSchema", "true").csv(path)
+    return _reader(spark, pattern, header, sep).option("inferSchema", "true").csv(path)
 
 
 def load_stores(spark: SparkSession, path: str) -> DataFrame:

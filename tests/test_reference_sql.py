@@ -59,6 +59,8 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
 
 
 SCORE_PAIRS = {
+    "sales_condition_correlations": retail.SALES_CONDITION_CORRELATIONS_SQL,
+    "store_type_holiday_lift": retail.STORE_TYPE_HOLIDAY_LIFT_SQL,
     "rfm_quintile_scores": retail.RFM_QUINTILE_SCORES_SQL,
     "rfm_customer_scores": retail.RFM_CUSTOMER_SCORES_SQL,
 }
