@@ -232,14 +232,18 @@ def condition_correlations(week_sales: DataFrame, features: DataFrame, store_typ
 
 def holiday_lift(week_sales: DataFrame, store_types: DataFrame) -> DataFrame:
     """Mean store-week sales in holiday weeks and in other weeks per store
-    type, the store-weeks behind each mean, and the lift (holiday mean over
-    other mean, minus one; NULL when either mean is missing or zero)."""
+    type (exact means rounded half away from zero to cents), the
+    store-weeks behind each mean, and the lift (holiday mean over other
+    mean, minus one; NULL when either mean is missing or zero)."""
+    from storepulse.functions.money import exact_mean_cents, to_exact
+
     typed = week_sales.where(F.col("is_holiday").isNotNull()).join(store_types, "store_id", "left")
+    holiday, other = F.col("is_holiday"), ~F.col("is_holiday")
     g = typed.groupBy("store_type").agg(
-        F.count_if(F.col("is_holiday")).alias("holiday_weeks"),
-        F.avg(F.when(F.col("is_holiday"), F.col("week_sales"))).alias("holiday_mean"),
-        F.count_if(~F.col("is_holiday")).alias("other_weeks"),
-        F.avg(F.when(~F.col("is_holiday"), F.col("week_sales"))).alias("other_mean"),
+        F.count_if(holiday).alias("holiday_weeks"),
+        exact_mean_cents(F.sum(F.when(holiday, to_exact("week_sales"))), F.count_if(holiday)).alias("holiday_mean"),
+        F.count_if(other).alias("other_weeks"),
+        exact_mean_cents(F.sum(F.when(other, to_exact("week_sales"))), F.count_if(other)).alias("other_mean"),
     )
     lift = F.when(F.col("other_mean") != 0, F.col("holiday_mean") / F.col("other_mean") - F.lit(1.0))
     return g.select("store_type", "holiday_weeks", "holiday_mean", "other_weeks", "other_mean", lift.alias("lift"))

@@ -700,12 +700,17 @@ FROM weeks w JOIN cond c USING (store_id, date) LEFT JOIN types t USING (store_i
 GROUP BY t.store_type"""
 
 STORE_TYPE_HOLIDAY_LIFT_SQL = _STORE_WEEKS_SQL + """,
-g AS (SELECT t.store_type, count_if(is_holiday) AS holiday_weeks,
-             AVG(CASE WHEN is_holiday THEN week_sales END) AS holiday_mean,
-             count_if(NOT is_holiday) AS other_weeks,
-             AVG(CASE WHEN NOT is_holiday THEN week_sales END) AS other_mean
+c AS (SELECT t.store_type, count_if(is_holiday) AS holiday_weeks, count_if(NOT is_holiday) AS other_weeks,
+             SUM(CASE WHEN is_holiday THEN CAST(ROUND(week_sales * 100) AS HUGEINT) END) AS hc,
+             SUM(CASE WHEN NOT is_holiday THEN CAST(ROUND(week_sales * 100) AS HUGEINT) END) AS oc
       FROM weeks w LEFT JOIN types t USING (store_id)
-      WHERE is_holiday IS NOT NULL GROUP BY t.store_type)
+      WHERE is_holiday IS NOT NULL GROUP BY t.store_type),
+g AS (SELECT store_type, holiday_weeks, other_weeks,
+             CASE WHEN holiday_weeks > 0 THEN (CASE WHEN hc < 0 THEN -1 ELSE 1 END)
+                  * CAST((2 * abs(hc) + holiday_weeks) // (2 * holiday_weeks) AS DOUBLE) / 100.0 END AS holiday_mean,
+             CASE WHEN other_weeks > 0 THEN (CASE WHEN oc < 0 THEN -1 ELSE 1 END)
+                  * CAST((2 * abs(oc) + other_weeks) // (2 * other_weeks) AS DOUBLE) / 100.0 END AS other_mean
+      FROM c)
 SELECT store_type, holiday_weeks, holiday_mean, other_weeks, other_mean,
        CASE WHEN other_mean <> 0 THEN holiday_mean / other_mean - 1.0 END AS lift
 FROM g"""

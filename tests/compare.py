@@ -28,7 +28,7 @@ def duck(table_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
-def canon(v):
+def canon(v, digits: int = 9):
     if v is None:
         return (0, "")
     if isinstance(v, bool):
@@ -38,7 +38,7 @@ def canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (2, "nan")
-        return (3, float(f"{v:.9g}"))
+        return (3, float(f"{v:.{digits}g}"))
     if isinstance(v, int):
         return (3, float(v))
     if isinstance(v, dt.datetime):
@@ -54,14 +54,38 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def _close(x, y) -> bool:
+    if x[0] == 3 and y[0] == 3:
+        return math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
+def _grouped(rows: list[tuple]) -> dict:
+    """Rows keyed by their exact non-float fields (floats masked), each
+    group's rows sorted by their float fields."""
+    groups: dict = {}
+    for r in rows:
+        c = tuple(canon(v, 17) for v in r)
+        exact = tuple(("f",) if x[0] == 3 and isinstance(v, float) else x for x, v in zip(c, r))
+        groups.setdefault(exact, []).append(c)
+    return {k: sorted(v) for k, v in groups.items()}
+
+
 def same_rows(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
-    a = sorted(tuple(canon(v) for v in r) for r in left)
-    b = sorted(tuple(canon(v) for v in r) for r in right)
-    if a == b:
+    """Equal as multisets: non-float fields exactly, floats to a relative
+    1e-9, NULL and NaN kept distinct."""
+    ga, gb = _grouped(left), _grouped(right)
+    if len(left) == len(right) and ga.keys() == gb.keys() and all(
+        len(ga[k]) == len(gb[k])
+        and all(all(_close(u, w) for u, w in zip(x, y)) for x, y in zip(ga[k], gb[k]))
+        for k in ga
+    ):
         return True, ""
-    extra = [r for r in a if r not in set(b)][:5]
-    missing = [r for r in b if r not in set(a)][:5]
-    return False, f"{len(a)} vs {len(b)} rows; only in Spark: {extra}; only in SQL: {missing}"
+    ca = sorted(tuple(canon(v) for v in r) for r in left)
+    cb = sorted(tuple(canon(v) for v in r) for r in right)
+    extra = [r for r in ca if r not in set(cb)][:5]
+    missing = [r for r in cb if r not in set(ca)][:5]
+    return False, f"{len(left)} vs {len(right)} rows; only in Spark: {extra}; only in SQL: {missing}"
 
 
 def assert_matches_sql(df: DataFrame, table_dir: str, sql: str) -> None:
