@@ -278,13 +278,20 @@ class LandingBatchWriter:
         # Both outputs read the cached, unpruned rows, so the corrupt-record
         # column is filled for every damaged line.
         batch = batch.persist()
-        rows = batch.withColumn("Date", parse_day_first("Date"))
-        bad_field_count = F.size(F.split(F.regexp_replace("_corrupt_record", "\r$", ""), ",", -1)) != len(SALES_COLUMNS)
-        damaged = rows.where(F.col("_corrupt_record").isNotNull()).select(
-            "file_name",
-            F.col("_corrupt_record").alias("line"),
-            F.when(bad_field_count, F.lit("field_count")).otherwise(F.lit("bad_value")).alias("reason"),
+        raw_date = F.col("Date")
+        # Dates are read as text, so a bad date is found here, not by the parser.
+        bad_date = raw_date.isNotNull() & parse_day_first(raw_date).isNull()
+        fields = F.split(F.regexp_replace("_corrupt_record", "\r$", ""), ",", -1)
+        reason = (
+            F.when(F.col("_corrupt_record").isNotNull() & (F.size(fields) != len(SALES_COLUMNS)), F.lit("field_count"))
+            .when(F.col("_corrupt_record").isNotNull() | bad_date, F.lit("bad_value"))
+        )
+        line = F.coalesce(
+            F.col("_corrupt_record"),
+            F.concat_ws(",", *[F.coalesce(F.col(n).cast("string"), F.lit(NULL_TOKEN)) for n, _ in SALES_COLUMNS]),
         )
+        damaged = batch.where(reason.isNotNull()).select("file_name", line.alias("line"), reason.alias("reason"))
+        rows = batch.withColumn("Date", parse_day_first("Date"))
         rows.select(*[n for n, _ in SALES_COLUMNS], "file_name").write.mode("overwrite").parquet(
             f"{self.table}/batch={batch_id}"
         )
@@ -325,3 +332,8 @@ def start_csv_landing(
 def read_landed_table(spark: SparkSession, table: str) -> DataFrame:
     """The loaded rows of every processed batch."""
     return spark.read.parquet(table).select(*[n for n, _ in SALES_COLUMNS])
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The damaged lines of every processed batch: file_name, line, reason."""
+    return spark.read.schema("file_name string, line string, reason string, batch int").parquet(quarantine)
