@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import feed, joins, reports, scores, versions, wide
+from storepulse.operators import feed, joins, reports, scores, versions, wide, wide_profile
 from storepulse.operators import rfm as rfm_ops
 from storepulse.sources.tables import (
     read_features,
@@ -82,8 +82,9 @@ def stores_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of every numeric and text column of
-    the wide table."""
-    return reports.profile(retail_wide(spark, data_dir))
+    the wide table, from weighted source rows (see
+    :mod:`storepulse.operators.wide_profile`)."""
+    return wide_profile.wide_profile(*_inputs(spark, data_dir))
 
 
 def _wide_report(spark: SparkSession, data_dir: str, keys: list[str], stat: str, sort: bool = True) -> DataFrame:

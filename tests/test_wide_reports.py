@@ -20,3 +20,16 @@ def test_pieces_equal_wide_table(spark, data_root, keys, stat):
     assert got.columns == want.columns
     ok, why = same_rows(rows_of(got), rows_of(want))
     assert ok, why
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_weighted_profile_equals_wide_profile(spark, data_root, folder):
+    from storepulse.operators import wide_profile
+
+    d = f"{data_root}/{folder}"
+    f, s, st = typed_features(read_features(spark, d)), typed_sales(read_sales(spark, d)), read_stores(spark, d)
+    want = reports.profile(joins.retail_wide(f, s, st))
+    got = wide_profile.wide_profile(f, s, st)
+    assert got.columns == want.columns
+    ok, why = same_rows(rows_of(got), rows_of(want))
+    assert ok, why
