@@ -67,3 +67,14 @@ def test_landed_lines_round_trip(spark, tmp_path):
     lines = landed.read_landed_lines(spark, str(tmp_path / "landing"))
     got = sorted((r.line_no, r.line) for r in lines.collect())
     assert got == [(1, "Store,Date\r"), (2, "1,07/01/2022\r"), (3, "\r"), (4, "2,x\r")]
+
+
+def test_inference_across_files_with_and_without_byte_order_mark(spark, tmp_path):
+    # Made-up store lists in two landing folders, one header starting with a BOM.
+    for folder, text in (("b1", "﻿Store,Type,Size\r\n1,A,100\r\n"), ("b2", "Store,Type,Size\n2,B,200\n3,c ,300\n")):
+        p = tmp_path / "landing" / folder / "stores_data_set.csv"
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_bytes(text.encode("utf-8"))
+    stores = landed.load_stores(spark, str(tmp_path / "landing"))
+    assert stores.dtypes == [("Store", "int"), ("Type", "string"), ("Size", "int")]
+    assert sorted(tuple(r) for r in stores.collect()) == [(1, "A", 100), (2, "B", 200), (3, "c ", 300)]
