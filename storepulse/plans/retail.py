@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import feed, joins, reports, scores, versions, wide, wide_profile
 from storepulse.operators import rfm as rfm_ops
+from storepulse.storage import materialize
 from storepulse.sources.tables import (
     read_features,
     read_orders,
@@ -254,16 +255,21 @@ def rfm_current_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores scored 1 to 5 on recency, frequency and monetary value."""
-    table = rfm_stores(spark, data_dir)
+    """Stores scored 1 to 5 on recency, frequency and monetary value.
+
+    The RFM table is materialised once, since ranking reads it several
+    times (value counts, bucket boundaries, the scored rows)."""
+    table = materialize(spark, rfm_stores(spark, data_dir))
     return scores.rank_scores(
         table, "store_id", "recency", "frequency", "monetary", keep=["recency", "frequency", "monetary"]
     )
 
 
 def rfm_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers scored 1 to 5 on recency, frequency and monetary value."""
-    return scores.rank_scores(rfm_customers(spark, data_dir), "o_custkey", "Recency", "Frequency", "Monetary")
+    """Customers scored 1 to 5 on recency, frequency and monetary value,
+    from the RFM table materialised once."""
+    table = materialize(spark, rfm_customers(spark, data_dir))
+    return scores.rank_scores(table, "o_custkey", "Recency", "Frequency", "Monetary")
 
 
 def rfm_monetary_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
