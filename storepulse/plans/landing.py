@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from storepulse.operators import lines as line_ops
 from storepulse.operators import joins, reports
 from storepulse.operators import rfm as rfm_ops
-from storepulse.sources.landed import load_features, load_sales, load_stores_declared
+from storepulse.sources.landed import (
+    FEATURES_COLUMNS,
+    SALES_COLUMNS,
+    STORES_COLUMNS,
+    load_features,
+    load_sales,
+    load_stores_declared,
+    read_csv_declared,
+)
 from storepulse.sources.parquet import check_output_path, write_parquet
 from storepulse.sources.tables import FEATURE_MEASURES, LANDED_LINES, read_table
 
@@ -30,9 +38,9 @@ def type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_ops.type_audit(read_table(spark, data_dir, LANDED_LINES))
 
 
-def _canonical_landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The landed files under the column names of the stored tables."""
-    features = load_features(spark, folder).select(
+def _canonical(features: DataFrame, sales: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Loaded CSV frames under the column names of the stored tables."""
+    f = features.select(
         F.col("Store").alias("store_id"),
         F.col("Date").alias("date"),
         *[F.col(src).alias(dst) for src, dst in zip(
@@ -40,7 +48,7 @@ def _canonical_landed(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
              "CPI", "Unemployment"], FEATURE_MEASURES)],
         F.col("IsHoliday").alias("is_holiday"),
     )
-    sales = load_sales(spark, folder).select(
+    s = sales.select(
         F.col("Store").alias("store_id"),
         F.col("Dept").alias("dept"),
         F.col("Date").alias("date"),
@@ -48,13 +56,18 @@ def _canonical_landed(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
         F.col("IsHoliday").alias("is_holiday"),
         F.lit(None).cast("timestamp").alias("loaded_at"),
     )
-    stores = load_stores_declared(spark, folder).select(
+    st = stores.select(
         F.col("Store").alias("store_id"),
         F.col("Type").alias("store_type"),
         F.col("Size").alias("size_sqft"),
         F.lit(None).cast("string").alias("store_name"),
     )
-    return features, sales, stores
+    return f, s, st
+
+
+def _canonical_landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The landed files of ``folder`` under the column names of the stored tables."""
+    return _canonical(load_features(spark, folder), load_sales(spark, folder), load_stores_declared(spark, folder))
 
 
 def store_rfm(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +81,26 @@ def store_rfm(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def store_rfm_from_files(
+    spark: SparkSession, features_path: str, sales_path: str, stores_path: str, output_path: str
+) -> DataFrame:
+    """Whole job from three separate CSV files (or folders of them): the
+    features, sales and stores files, each read with its declared schema,
+    joined, and written as the store RFM Parquet table at ``output_path``,
+    returned read back. Refuses an output path equal to or inside an input."""
+    inputs = [features_path, sales_path, stores_path]
+    check_output_path(output_path, inputs)
+    any_csv = "*"
+    features = read_csv_declared(spark, features_path, FEATURES_COLUMNS, any_csv)
+    sales = read_csv_declared(spark, sales_path, SALES_COLUMNS, any_csv)
+    stores = read_csv_declared(spark, stores_path, STORES_COLUMNS, any_csv)
+    f, s, st = _canonical(features, sales, stores)
+    act = rfm_ops.wide_store_activity(f, s, st)
+    table = rfm_ops.rfm_from_activity(act, "store_id", names=rfm_ops.TITLE_NAMES).withColumnRenamed("store_id", "Store")
+    write_parquet(table, output_path, inputs)
+    return spark.read.parquet(output_path)
+
+
 def store_rfm_job(spark: SparkSession, input_folder: str, output_path: str) -> DataFrame:
     """Whole job: landed CSV files in, store RFM Parquet out.
 

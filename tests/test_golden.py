@@ -131,3 +131,22 @@ def test_store_job_refuses_output_inside_input(spark, tmp_path):
         landing.store_rfm_job(spark, folder, folder + "/b1/out")
     out = landing.store_rfm_job(spark, folder, str(tmp_path / "out"))
     assert {tuple(r) for r in out.collect()} == {(1, 0, 3, 330.25), (2, 7, 2, 80.00), (4, 14, 1, 10.00)}
+
+
+def test_pipeline_from_three_files(spark, tmp_path):
+    folder = _land(tmp_path)
+    out = landing.store_rfm_from_files(
+        spark,
+        f"{folder}/b1/Features_data_set.csv",
+        f"{folder}/b1/sales_data_set_001.csv",
+        f"{folder}/b1/stores_data_set.csv",
+        str(tmp_path / "rfm"),
+    )
+    assert {tuple(r) for r in out.collect()} == {(1, 0, 3, 330.25), (2, 7, 2, 80.00), (4, 14, 1, 10.00)}
+
+
+def test_command_line_report(spark, data_root, tmp_path):
+    from storepulse.__main__ import main
+
+    assert main(["report", "rfm_stores", "--tables", f"{data_root}/sf0.001", "--output", str(tmp_path / "o")]) == 0
+    assert spark.read.parquet(str(tmp_path / "o")).columns == ["store_id", "recency", "frequency", "monetary"]
