@@ -27,6 +27,37 @@ MOMENT_TYPE = "decimal(38,6)"
 VALUE_TYPE = "decimal(24,6)"
 
 
+def _moments(column: str) -> list[Column]:
+    """Unweighted partial moments of one column within a group."""
+    x = F.col(column).cast("double")
+    present = x.isNotNull()
+    number = present & ~F.isnan(x)
+    exact = F.when(number, x).cast(VALUE_TYPE)
+    return [
+        F.count_if(present).alias(f"{column}__n"),
+        F.count_if(F.isnan(x)).alias(f"{column}__nan"),
+        F.count_if(number).alias(f"{column}__k"),
+        F.sum(exact).cast(MOMENT_TYPE).alias(f"{column}__s1"),
+        F.sum((exact * exact).cast(MOMENT_TYPE)).alias(f"{column}__s2"),
+        F.min(x).alias(f"{column}__min"),
+        F.max(x).alias(f"{column}__max"),
+    ]
+
+
+def _weighted_total(column: str, weight: Column) -> list[Column]:
+    """Totals over groups of partial moments, each group weighted."""
+    w = weight
+    return [
+        F.sum(F.col(f"{column}__n") * w).alias(f"{column}__n"),
+        F.sum(F.col(f"{column}__nan") * w).alias(f"{column}__nan"),
+        F.sum(F.col(f"{column}__k") * w).alias(f"{column}__k"),
+        F.sum((F.col(f"{column}__s1") * w).cast(MOMENT_TYPE)).alias(f"{column}__s1"),
+        F.sum((F.col(f"{column}__s2") * w).cast(MOMENT_TYPE)).alias(f"{column}__s2"),
+        F.min(f"{column}__min").alias(f"{column}__min"),
+        F.max(f"{column}__max").alias(f"{column}__max"),
+    ]
+
+
 def _weighted_stats(df: DataFrame, column: str, weight: str = "_w") -> list[Column]:
     x = F.col(column).cast("double")
     w = F.col(weight)
@@ -89,13 +120,20 @@ def wide_profile(features: DataFrame, sales: DataFrame, stores: DataFrame) -> Da
     nst = stores.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(F.count(F.lit(1)).alias("_nst"))
     store_w = F.coalesce(F.col("_nst"), F.lit(1))
 
-    f_rows = (
-        features.join(ns, FACT_KEYS, "left")
+    # Moments per join key first, so rows are reduced where they are read
+    # and only per-key summaries reach the joins with the key counts.
+    sales_columns = ["dept", "weekly_sales"]
+    f_keyed = (
+        features.groupBy(*FACT_KEYS)
+        .agg(*[m for c in FEATURE_MEASURES for m in _moments(c)])
+        .join(ns, FACT_KEYS, "left")
         .join(nst, "store_id", "left")
         .withColumn("_w", F.coalesce(F.col("_ns"), F.lit(1)) * store_w)
     )
-    s_rows = (
-        sales.join(nf, FACT_KEYS, "left")
+    s_keyed = (
+        sales.groupBy(*FACT_KEYS)
+        .agg(*[m for c in sales_columns for m in _moments(c)])
+        .join(nf, FACT_KEYS, "left")
         .join(nst, "store_id", "left")
         .withColumn("_w", F.coalesce(F.col("_nf"), F.lit(1)) * store_w)
     )
@@ -119,8 +157,8 @@ def wide_profile(features: DataFrame, sales: DataFrame, stores: DataFrame) -> Da
 
     parts = [
         ids.agg(*_weighted_stats(ids, "store_id")),
-        f_rows.agg(*[s for c in FEATURE_MEASURES for s in _weighted_stats(f_rows, c)]),
-        s_rows.agg(*[s for c in ("dept", "weekly_sales") for s in _weighted_stats(s_rows, c)]),
+        f_keyed.agg(*[t for c in FEATURE_MEASURES for t in _weighted_total(c, F.col("_w"))]),
+        s_keyed.agg(*[t for c in sales_columns for t in _weighted_total(c, F.col("_w"))]),
         listed_w.agg(
             *_weighted_stats(listed_w, "size_sqft"),
             *[
