@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.dates import loaded_after_days, parse_day_first, unix_day_of
-from storepulse.functions.money import is_nan, is_present_amount
+from storepulse.functions.money import is_present_amount
 
 VERSION_KEYS = ["store_id", "dept", "date"]
 
@@ -157,28 +157,35 @@ def latest_version(sales: DataFrame) -> DataFrame:
 def restatements(sales: DataFrame) -> DataFrame:
     """Store-department-weeks sent with two or more distinct amounts (NULL
     and NaN each count as a value), with row and version counts and the first
-    and latest amounts by load time."""
+    and latest amounts by load time.
+
+    Two hash aggregations: first per key and load time (the version's amount
+    is the greatest of its rows, NaN above numbers and NULL lowest), then per
+    key, where load times are unique so the first and latest amounts are
+    plain ``min_by``/``max_by`` and the version count is a row count. Both
+    stages aggregate partially before their shuffle.
+    """
     typed = versioned_sales(sales)
     amount = F.col("weekly_sales")
-    # For the earliest load, ties go to the greatest amount: NaN, then numbers
-    # from high to low, then NULL.
-    tie_rank = F.when(is_nan(amount), 0).when(amount.isNotNull(), 1).otherwise(2)
-    first = F.min(F.struct(F.col("loaded_at"), tie_rank, -amount, amount.alias("a")))
-    latest = F.max(F.struct(F.col("loaded_at"), amount.alias("a")))
-    g = typed.groupBy(*VERSION_KEYS).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("loaded_at").alias("n_versions"),
-        (F.count_distinct(amount) + F.max(amount.isNull()).cast("long")).alias("_n_amounts"),
-        first.alias("_first"),
-        latest.alias("_latest"),
+    per_load = typed.groupBy(*VERSION_KEYS, "loaded_at").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(amount).alias("_amount"),
+        F.min(amount).alias("_low"),
+        F.max(amount.isNull()).alias("_has_null"),
     )
-    return g.where(F.col("_n_amounts") >= 2).select(
-        *VERSION_KEYS,
-        "n_rows",
-        "n_versions",
-        F.col("_first.a").alias("first_amount"),
-        F.col("_latest.a").alias("latest_amount"),
+    g = per_load.groupBy(*VERSION_KEYS).agg(
+        F.sum("_rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min("_low").alias("_low"),
+        F.max("_amount").alias("_high"),
+        F.max("_has_null").alias("_has_null"),
+        F.min_by("_amount", "loaded_at").alias("first_amount"),
+        F.max_by("_amount", "loaded_at").alias("latest_amount"),
     )
+    # Two distinct values: NULL beside a value, or two different values
+    # (min and max order NaN above every number and treat NaN as equal).
+    several = (F.col("_has_null") & F.col("_high").isNotNull()) | (F.col("_low") != F.col("_high"))
+    return g.where(several).select(*VERSION_KEYS, "n_rows", "n_versions", "first_amount", "latest_amount")
 
 
 def late_rows(sales: DataFrame, days: int = 14) -> DataFrame:
