@@ -219,8 +219,10 @@ def start_weekly_type_totals(
     the clock ahead and make on-time rows of other weeks look late. Each
     (week, type) group keeps its running total in checkpointed state and is
     emitted, once, when the watermark passes its closing time; a later row
-    for a closed week is older than the watermark and is dropped. The store
-    list is a static table joined to every micro-batch.
+    for a closed week is older than the watermark and is dropped. Rows the
+    job discards anyway (no store, no parsable date) do not move the clock:
+    Spark evaluates those filters before the watermark. The store list is a
+    static table joined to every micro-batch.
     """
     feed = sales_feed_stream(spark, source).withWatermark("loaded_at", "0 seconds")
     typed = feed.select(
