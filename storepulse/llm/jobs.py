@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import exact_dedup, packing, personal_data, token_store, toxicity
+from storepulse.llm import decontamination, exact_dedup, packing, personal_data, secrets, simhash, token_store, toxicity
 from storepulse.llm.shared import lower_ascii, new_folder
 
 END_OF_TEXT = 2
@@ -84,3 +84,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"].isin(*kinds))
     counts = [count_kind(F.col("found"), k).alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"))
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the benchmark items it holds."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontamination.find_leaks(documents(spark, data_dir).select("doc_id", "text"), benchmark)
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.col("leaks.item_id").alias("item_ids"), F.col("leaks.coverage").alias("coverages"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash and its group of near duplicates."""
+    found = simhash.near_duplicates(documents(spark, data_dir))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts, a digest of the known forms, and all spans."""
+    found = secrets.find_secrets(documents(spark, data_dir).select("doc_id", "text"))
+    kinds = (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)
+    base = F.filter("found", lambda s: s["kind"].isin(*kinds))
+    counts = [count_kind(F.col("found"), k).alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"))

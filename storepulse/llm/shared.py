@@ -35,6 +35,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def id_sample(df: DataFrame, n: int) -> DataFrame:
+    """At most ``n`` rows: those whose doc_id hashes are smallest. Only hashes
+    are sorted, never texts."""
+    h = F.xxhash64("doc_id")
+    last = df.select(h.alias("h")).orderBy("h").limit(n).agg(F.max("h")).first()[0]
+    return df.where(h <= last).limit(n) if last is not None else df.limit(0)
+
+
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     """The frame written to the shared folder and read back, so that later
     jobs, and tasks of lost executors, start from the files."""

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storepulse.llm.shared import id_sample
 from storepulse.llm.tokens import encoder
 
 MAGIC = b"TOKS"
@@ -41,7 +42,7 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 def train_dictionary(docs: DataFrame, tokenizer_path: str, id_bytes: int, sample_docs: int, size: int) -> bytes:
     """A dictionary from the ``sample_docs`` documents whose id hashes are
     smallest; empty if they hold too little to learn from."""
-    rows = docs.select("text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).toLocalIterator()
+    rows = id_sample(docs, sample_docs).select("text").toLocalIterator()
     encode = encoder(tokenizer_path).encode
     samples = [np.frombuffer(encode(r.text), "<u4").astype(f"<u{id_bytes}").tobytes() for r in rows]
     try:

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.shared import id_sample
+
 WORD = re.compile(r"[^\W\d_]+|\d+")
 
 
@@ -143,8 +145,7 @@ def train_toxicity(examples: DataFrame, settings: Settings = Settings()) -> Toxi
     Rows without a label are left out."""
     rows = []
     for label in (0, 1):
-        chosen = examples.where(F.col("toxic") == label).select("doc_id", "text", "toxic")
-        rows += chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples // 2).drop("doc_id").collect()
+        rows += id_sample(examples.where(F.col("toxic") == label), settings.max_examples // 2).select("text", "toxic").collect()
     return fit([r.text for r in rows], np.array([r.toxic for r in rows]), settings)
 
 
