@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontamination, exact_dedup, packing, personal_data, secrets, simhash, token_store, toxicity
+from storepulse.llm import decontamination, exact_dedup, line_dedup, packing, personal_data, secrets, simhash, token_store, toxicity
 from storepulse.llm.shared import lower_ascii, new_folder
 
 END_OF_TEXT = 2
@@ -106,3 +106,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"].isin(*kinds))
     counts = [count_kind(F.col("found"), k).alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the numbers of its lines that repeat an earlier one, exactly or nearly."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return docs.select("doc_id").join(line_dedup.repeated_lines(docs), "doc_id", "left").select(
+        "doc_id", F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")
+    )

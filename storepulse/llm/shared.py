@@ -75,3 +75,34 @@ def in_filter(table: Column, h: Column, log2_bits: int = 22) -> Column:
     word = F.get(table, F.shiftrightunsigned(h, 64 - log2_bits + 6).cast("int"))
     place = F.shiftrightunsigned(h, 64 - log2_bits).bitwiseAND(63).cast("int")
     return F.call_function("getbit", word, place) == 1
+
+
+def one_bit(h: Column) -> Column:
+    """A bigint with one bit set, chosen by the lowest six bits of ``h``."""
+    bits = F.array(*[F.lit((1 << b) - (b == 63) * (1 << 64)).cast("long") for b in range(64)])
+    return F.get(bits, h.bitwiseAND(63).cast("int"))
+
+
+def hash_levels(hashes: DataFrame, log2_buckets: int = 21) -> Column:
+    """How often 64-bit hashes occur, as a table of fixed size for ``level_of``.
+
+    Hashes share buckets, so a count is never too low: level 0 means once at
+    most, and four levels more mean twice as often.
+    """
+    spark, words = hashes.sparkSession, 1 << (log2_buckets - 3)
+    bucket = F.shiftrightunsigned(hashes.columns[0], 64 - log2_buckets)
+    counts = hashes.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    level = F.least(F.ceil(F.log2("n") * 4), F.lit(127)).cast("long")
+    place = F.get(F.array(*[F.lit(1 << 8 * i) for i in range(8)]), F.col("bucket").bitwiseAND(7).cast("int"))
+    packed = counts.select(F.shiftrightunsigned("bucket", 3).alias("word"), (level * place).alias("levels"))
+    empty = spark.range(0, words, 1, 1).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("levels"))
+    rows = packed.unionByName(empty).groupBy("word").agg(F.sum("levels").alias("levels"))
+    ordered = F.sort_array(F.collect_list(F.struct("word", "levels")))
+    return rows.agg(F.transform(ordered, lambda x: x["levels"]).alias("table")).scalar()
+
+
+def level_of(table: Column, h: Column, log2_buckets: int = 21) -> Column:
+    """The level of the hash ``h`` in ``hash_levels``'s table, as a bigint."""
+    word = F.get(table, F.shiftrightunsigned(h, 64 - log2_buckets + 3).cast("int"))
+    shift = F.shiftrightunsigned(h, 64 - log2_buckets).bitwiseAND(7).cast("int") * 8
+    return F.call_function("shiftrightunsigned", word, shift).bitwiseAND(127)
