@@ -44,10 +44,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Trained on labelled documents outside the held-out fifth."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train_toxicity(documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id"))
+    learnt = labels.where(~held_out()).select("doc_id", "toxic")
+    return toxicity.train_toxicity(docs.select("doc_id", "text").join(learnt, "doc_id"))
 
 
 def held_out() -> Column:
@@ -58,7 +58,7 @@ def held_out() -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
