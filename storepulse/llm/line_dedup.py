@@ -15,25 +15,36 @@ from Spark's own functions.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.shared import cut_lineage, hash_filter, hash_levels, in_filter, level_of, lower_ascii, one_bit
+from storepulse.llm.shared import cut_lineage, hash_filter, hash_levels, in_filter, level_of, one_bit
 
-LINE_KEY = ("hash", "check")
+TEXT_KEY = ["hash", "check"]
+PLACE = ["doc_id", "line_no"]
 SLACK = 1e-9  # keeps ceil() from rounding up what is whole but for rounding errors
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that has words: doc_id, line_no from 0, line, and its key."""
-    placed = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line = F.regexp_replace(F.trim(lower_ascii(F.col("line"))), r"\s+", " ")
-    named = placed.select("doc_id", "line_no", line.alias("line")).where("line != ''")
-    return named.select("*", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"))
+    """Every line that has words, with its place and the key of its text."""
+    text = F.translate("text", string.ascii_uppercase + "\t\r\v\f", string.ascii_lowercase + "    ")
+    placed = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    return placed.where(F.trim("line") != "").select("*", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"))
+
+
+def _first_of_each_text(lines: DataFrame) -> DataFrame:
+    """Each text once, at its first place. Texts that occur once, nearly all,
+    need no shuffle."""
+    repeated = hash_filter(lines.groupBy("hash").count().where("count > 1").select("hash"), 24)
+    maybe = in_filter(repeated, F.col("hash"), 24)
+    first = lines.where(maybe).groupBy(*TEXT_KEY).agg(F.min(F.struct(*PLACE, "line")).alias("first"))
+    return lines.where(~maybe).select(*TEXT_KEY, *PLACE, "line").unionByName(first.select(*TEXT_KEY, "first.*"))
 
 
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.split(line, " "))
+    return F.array_remove(F.array_distinct(F.split(line, " ")), "")
 
 
 def _needed_overlap(n: Column, m: Column, similarity: float) -> Column:
@@ -41,26 +52,22 @@ def _needed_overlap(n: Column, m: Column, similarity: float) -> Column:
 
 
 def _rare_words(lines: DataFrame, similarity: float) -> DataFrame:
-    """A row for each word by which a line may find a similar one: its place in
-    the line's order, and the line's key, place, size and parity."""
+    """A row for each word by which a line may find a similar one: its place
+    ``at`` in the line's order, and the line's place, size and parity."""
     counts = hash_levels(lines.select(F.explode(_words(F.col("line"))).alias("word")).select(F.xxhash64("word").alias("h")))
 
     def by_rarity(word: Column) -> Column:
         h = F.xxhash64(word)
         return F.shiftleft(level_of(F.col("counts"), h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    ordered = lines.withColumn("counts", counts).select(*LINE_KEY, F.struct("doc_id", "line_no").alias("place"), F.sort_array(F.transform(_words(F.col("line")), by_rarity)).alias("words"))
+    ordered = lines.withColumn("counts", counts).select(*PLACE, F.sort_array(F.transform(_words(F.col("line")), by_rarity)).alias("words"))
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda done, word: done.bitwiseXOR(one_bit(word)))
     sized = ordered.select("*", F.size("words").alias("n"), parity.alias("parity"))
     prefix = F.slice("words", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - SLACK).cast("int") + 1)
-    rows = sized.select(*LINE_KEY, "place", "n", "parity", F.posexplode(prefix).alias("at", "word"))
+    rows = sized.select(*PLACE, "n", "parity", F.posexplode(prefix).alias("at", "word"))
     return rows.where(F.shiftrightunsigned("word", 56) > 0)  # a word of one line only finds nothing
 
 
-def _key_pair(a: str, b: str) -> list[Column]:
-    return [F.col(f"{x}.{c}").alias(prefix + c) for x, prefix in ((a, ""), (b, "other_")) for c in LINE_KEY]
-
-
 def _may_match(a: str, b: str, similarity: float) -> Column:
     """The length, positional and parity filters for two rows of one word."""
     n, m, i, j = (F.col(f"{x}.{c}") for c in ("n", "at") for x in (a, b))
@@ -71,33 +78,36 @@ def _may_match(a: str, b: str, similarity: float) -> Column:
     return lengths & places & parity
 
 
+def _place_pair(a: str, b: str) -> list[Column]:
+    return [F.col(f"{x}.{c}").alias(prefix + c) for x, prefix in ((a, ""), (b, "other_")) for c in PLACE]
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Keys of the lines that are similar to their partner in ``pairs``."""
+    """Places of the lines that are similar to their partner in ``pairs``."""
     pairs = cut_lineage(pairs.distinct(), "line-pairs")
-    ends = hash_filter(pairs.select("hash").union(pairs.select("other_hash")))
-    texts = lines.where(in_filter(ends, F.col("hash"))).select(*LINE_KEY, "line")
-    others = texts.toDF("other_hash", "other_check", "other_line")
+    ends = hash_filter(pairs.select(F.xxhash64(*PLACE).alias("h")).union(pairs.select(F.xxhash64("other_doc_id", "other_line_no"))))
+    texts = lines.where(in_filter(ends, F.xxhash64(*PLACE))).select(*PLACE, "line")
+    others = texts.toDF("other_doc_id", "other_line_no", "other_line")
     a, b = _words(F.col("line")), _words(F.col("other_line"))
     similar = F.size(F.array_intersect(a, b)) >= _needed_overlap(F.size(a), F.size(b), similarity)
-    return pairs.join(texts, list(LINE_KEY)).join(others, ["other_hash", "other_check"]).where(similar).select(*LINE_KEY).distinct()
+    return pairs.join(texts, PLACE).join(others, ["other_doc_id", "other_line_no"]).where(similar).select(*PLACE).distinct()
 
 
 def _similar_to_earlier(lines: DataFrame, similarity: float) -> DataFrame:
-    """Keys of the lines, each text once, that have a similar earlier line."""
+    """Places of the lines, each text once, that have a similar earlier line."""
     rows = cut_lineage(_rare_words(lines, similarity), "rare-words")
-    same_word = Window.partitionBy("word").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row = F.struct(*LINE_KEY, "place", "n", "at", "parity")
+    same_word = Window.partitionBy("word").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    row = F.struct(*PLACE, "n", "at", "parity")
     met = rows.select(row.alias("own"), F.first(row).over(same_word).alias("first"))
-    met = met.where((F.col("own.place") > F.col("first.place")) & _may_match("own", "first", similarity))
-    settled = cut_lineage(_verified(met.select(*_key_pair("own", "first")), lines, similarity), "similar-lines")
+    later = (F.col("own.doc_id") != F.col("first.doc_id")) | (F.col("own.line_no") != F.col("first.line_no"))
+    settled = cut_lineage(_verified(met.where(later & _may_match("own", "first", similarity)).select(*_place_pair("own", "first")), lines, similarity), "similar-lines")
 
-    table = hash_filter(settled.select("hash"))
-    maybe = in_filter(table, F.col("hash"))
-    unmatched = rows.where(~maybe).unionByName(rows.where(maybe).join(settled, list(LINE_KEY), "left_anti").select(rows.columns))
+    maybe = in_filter(hash_filter(settled.select(F.xxhash64(*PLACE).alias("h"))), F.xxhash64(*PLACE))
+    unmatched = rows.where(~maybe).unionByName(rows.where(maybe).join(settled, PLACE, "left_anti").select(rows.columns))
     own, other = unmatched.alias("own"), rows.alias("other")
-    earlier = (F.col("own.word") == F.col("other.word")) & (F.col("other.place") < F.col("own.place"))
-    rest = own.join(other, earlier & _may_match("own", "other", similarity))
-    return settled.unionByName(_verified(rest.select(*_key_pair("own", "other")), lines, similarity))
+    earlier = F.struct("other.doc_id", "other.line_no") < F.struct("own.doc_id", "own.line_no")
+    rest = own.join(other, (F.col("own.word") == F.col("other.word")) & earlier & _may_match("own", "other", similarity))
+    return settled.unionByName(_verified(rest.select(*_place_pair("own", "other")), lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -105,17 +115,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     ``removed``: the numbers, from 0, of its lines with a similar earlier line.
 
     Words are what white space separates, A-Z lower-cased. Lines without words
-    are never removed. Rows that repeat a doc_id, or have none, count as one
-    document, whose equal lines at equal places are the same line.
+    are never removed, nor are lines of documents without an id, which also
+    remove none. Rows that repeat a doc_id count as one document, whose equal
+    lines at equal places are the same line.
     """
-    every = _lines(docs)
-    first = F.min(F.struct("doc_id", "line_no", "line"))
-    classes = every.groupBy(*LINE_KEY).agg(first.alias("first")).select(*LINE_KEY, "first.*")
-    classes = cut_lineage(classes, "lines")
-    similar = _similar_to_earlier(classes, similarity).withColumn("similar", F.lit(True))
-    fate = classes.drop("line").withColumnsRenamed({"doc_id": "first_id", "line_no": "first_no"}).join(similar, list(LINE_KEY), "left")
-    is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("line_no") == F.col("first_no"))
-    gone = every.drop("line").join(fate, list(LINE_KEY)).where(F.col("similar").isNotNull() | ~is_first)
+    lines = cut_lineage(_first_of_each_text(_lines(docs)), "lines")
+    similar = _similar_to_earlier(lines, similarity)
+    # All further lines of a text go, wherever its first line is.
+    places = _lines(docs).drop("line")
+    maybe = in_filter(hash_filter(places.groupBy("hash").count().where("count > 1").select("hash"), 24), F.col("hash"), 24)
+    copies = places.where(maybe).join(lines.where(maybe).select(*PLACE, F.lit(True).alias("is_first")), PLACE, "left").where("is_first is null")
+    gone = copies.select(*PLACE).unionByName(similar)
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
@@ -126,5 +136,4 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     removed = repeated_lines(docs, similarity).withColumnsRenamed({"doc_id": "_id", "removed": "_removed"})
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(removed, docs["doc_id"].eqNullSafe(removed["_id"]), "left")
-    return joined.withColumn("text", text).select(docs.columns)
+    return docs.join(removed, docs["doc_id"] == removed["_id"], "left").withColumn("text", text).select(docs.columns)
