@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -88,7 +89,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, settings: Settings = Setting
     if len(y) == 0 or y.min() == y.max():
         return ToxicityModel(s, np.zeros(buckets), 0.0)
     vocabulary: dict[str, int] = {}
-    doc, word, share = [], [], []
+    doc, word, share = array("i"), array("i"), array("f")
     for i, text in enumerate(texts):
         counts = Counter(WORD.findall((text or "").lower()))
         total = sum(counts.values())
@@ -96,14 +97,18 @@ def fit(texts: list[str | None], toxic: np.ndarray, settings: Settings = Setting
             doc.append(i)
             word.append(vocabulary.setdefault(w, len(vocabulary)))
             share.append(s.scale * n / total)
-    doc, word, share = np.array(doc, "i4"), np.array(word, "i4"), np.array(share)
-    parts = [grams(w, s) for w in vocabulary]
-    sizes = np.array([len(p) for p in parts])
-    gram, owner = np.concatenate([np.array(p, "i4") for p in parts]), np.repeat(np.arange(len(parts), dtype="i4"), sizes)
+    doc, word, share = np.array(doc), np.array(word), np.array(share)
+    gram, sizes, n_words = array("i"), np.empty(len(vocabulary), "i4"), len(vocabulary)
+    for i, w in enumerate(vocabulary):
+        found = grams(w, s)
+        gram.extend(found)
+        sizes[i] = len(found)
+    del vocabulary
+    gram, owner = np.array(gram), np.repeat(np.arange(n_words, dtype="i4"), sizes)
 
     # Only n-grams that are clearly more common in one class take part: with far more n-grams than
     # documents, the others would let the model learn its sample by heart.
-    pairs = [np.bincount(gram, np.bincount(word[y[doc] == c], minlength=len(parts))[owner], buckets) for c in (0, 1)]
+    pairs = [np.bincount(gram, np.bincount(word[y[doc] == c], minlength=n_words)[owner], buckets) for c in (0, 1)]
     expected = pairs[0] / pairs[0].sum(), pairs[1] / pairs[1].sum()
     chance = (pairs[0] + pairs[1]) * pairs[1].sum() / (pairs[0].sum() + pairs[1].sum())
     surprise = np.abs(pairs[1] - chance) / np.sqrt(np.maximum(chance, 1e-9))
@@ -121,10 +126,10 @@ def fit(texts: list[str | None], toxic: np.ndarray, settings: Settings = Setting
         embedding, softmax, bias = params
         # Everything up to the softmax is an average, so the class direction can be applied first.
         direction = softmax[:, 1] - softmax[:, 0]
-        of_word = np.bincount(owner, (embedding * direction).sum(axis=1)[gram], len(parts)) / sizes
+        of_word = np.bincount(owner, (embedding * direction).sum(axis=1)[gram], n_words) / sizes
         logit = np.bincount(doc, of_word[word] * share, len(y)) + bias[1] - bias[0]
         error = weights * (1 / (1 + np.exp(-np.clip(logit, -500, 500))) - y)
-        on_word = np.bincount(word, error[doc] * share, len(parts)) / sizes
+        on_word = np.bincount(word, error[doc] * share, n_words) / sizes
         on_gram = np.bincount(gram, on_word[owner], len(chosen) + 1)
         on_gram[-1] = 0
         on_direction = (embedding * on_gram[:, None]).sum(axis=0)
