@@ -234,3 +234,13 @@ def version_history(sales: DataFrame) -> DataFrame:
         F.col("loaded_at").alias("valid_from"),
         nxt.alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def write_checked(rows: DataFrame, folder: str) -> DataFrame:
+    """Write checked rows to ``<folder>/clean``, and those with a reject_reason
+    to ``<folder>/quarantine``; returns all rows of both tables."""
+    rejected = F.col("reject_reason").isNotNull()
+    rows.where(~rejected).drop("reject_reason").write.parquet(f"{folder}/clean")
+    rows.where(rejected).write.parquet(f"{folder}/quarantine")
+    read = rows.sparkSession.read
+    return read.parquet(f"{folder}/clean").withColumn("reject_reason", F.lit(None).cast("string")).unionByName(read.parquet(f"{folder}/quarantine"))

@@ -182,12 +182,12 @@ def join_coverage(features: DataFrame, sales: DataFrame, stores: DataFrame) -> D
         *_coverage_row(
             "features_sales",
             F.col("m"),
-            F.col("lo") + lo_null.scalar(),
-            F.col("ro") + ro_null.scalar(),
+            F.coalesce("lo", F.lit(0)) + lo_null.scalar(),
+            F.coalesce("ro", F.lit(0)) + ro_null.scalar(),
         )
     )
     second = store_stats.select(
-        *_coverage_row("facts_stores", F.col("m"), F.col("lo"), F.col("ro") + stores_null.scalar())
+        *_coverage_row("facts_stores", F.col("m"), F.col("lo"), F.coalesce("ro", F.lit(0)) + stores_null.scalar())
     )
     return first.unionByName(second)
 

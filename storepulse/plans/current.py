@@ -24,6 +24,7 @@ from storepulse.operators import rfm as rfm_ops
 from storepulse.operators import versions
 from storepulse.operators.feed import latest_version_of, versioned_sales, version_history
 from storepulse.sources.parquet import write_parquet
+from storepulse.storage import read_if_written
 
 PARTITION = "date"
 
@@ -117,11 +118,7 @@ class StoreRfmRefresh:
         return f"{self.state_dir}/{name}"
 
     def _exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self._path(name)).schema
-            return True
-        except Exception:
-            return False
+        return read_if_written(self.spark, self._path(name)) is not None
 
     def _last_run(self):
         if self._last is None and self._exists("runs"):

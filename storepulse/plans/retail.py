@@ -8,12 +8,14 @@ here; the caller decides what to run, show or write.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import feed, joins, reports, scores, versions, wide, wide_profile
 from storepulse.operators import rfm as rfm_ops
-from storepulse.storage import materialize
+from storepulse.storage import materialize, shared_root
 from storepulse.sources.tables import (
     read_features,
     read_orders,
@@ -156,11 +158,13 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.sales_quarantine(read_sales(spark, data_dir))
+    """Sales rows written to a clean and a quarantine table, and both read back."""
+    return feed.write_checked(feed.sales_quarantine(read_sales(spark, data_dir)), f"{shared_root(spark)}/sales-{uuid.uuid4().hex}")
 
 
 def features_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.features_quarantine(read_features(spark, data_dir))
+    """Features rows written to a clean and a quarantine table, and both read back."""
+    return feed.write_checked(feed.features_quarantine(read_features(spark, data_dir)), f"{shared_root(spark)}/features-{uuid.uuid4().hex}")
 
 
 def stores_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,15 +294,16 @@ def _conformed_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_condition_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of store-week sales with temperature, fuel price, CPI and
     unemployment, per conformed store type."""
-    f, s, _ = _inputs(spark, data_dir)
-    return reports.condition_correlations(reports.store_week_sales(s), f, _conformed_types(spark, data_dir))
+    f, _, _ = _inputs(spark, data_dir)
+    current = feed.latest_version(read_sales(spark, data_dir))
+    return reports.condition_correlations(reports.store_week_sales(current), f, _conformed_types(spark, data_dir))
 
 
 def store_type_holiday_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holiday-week versus other-week mean store-week sales per conformed
     store type."""
-    _, s, _ = _inputs(spark, data_dir)
-    return reports.holiday_lift(reports.store_week_sales(s), _conformed_types(spark, data_dir))
+    current = feed.latest_version(read_sales(spark, data_dir))
+    return reports.holiday_lift(reports.store_week_sales(current), _conformed_types(spark, data_dir))
 
 
 def streamed_sales_rfm(sales: DataFrame) -> DataFrame:
@@ -689,11 +694,11 @@ GROUP BY u.snapshot, store_id, anchor"""
 _STORE_WEEKS_SQL = f"""
 WITH {TYPED_INPUTS_SQL},
 types AS ({STORES_CONFORMED_SQL}),
+latest AS ({SALES_LATEST_VERSION_SQL}),
 weeks AS (SELECT store_id, date,
                  CAST(ROUND(SUM(CAST(weekly_sales AS DECIMAL(28, 6))), 2) AS DOUBLE) AS week_sales,
                  bool_or(is_holiday) AS is_holiday
-          FROM s WHERE store_id IS NOT NULL AND date IS NOT NULL
-                   AND weekly_sales IS NOT NULL AND NOT isnan(weekly_sales)
+          FROM latest WHERE weekly_sales IS NOT NULL AND NOT isnan(weekly_sales)
           GROUP BY 1, 2)"""
 
 SALES_CONDITION_CORRELATIONS_SQL = _STORE_WEEKS_SQL + """,

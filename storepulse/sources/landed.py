@@ -78,6 +78,7 @@ def _reader(spark: SparkSession, pattern: str, header: bool = True, sep: str = "
         .option("pathGlobFilter", pattern)
         .option("header", str(header).lower())
         .option("sep", sep)
+        .option("quote", "")  # fields are split at every separator
     )
 
 

@@ -8,9 +8,11 @@ from the session; this module never sets it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -44,3 +46,28 @@ def materialize(spark: SparkSession, df):
     except RuntimeError:
         return df.persist()
     return df.checkpoint(eager=True)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder. A local session that names none
+    gets a temporary folder, since all its tasks run on this machine; a
+    cluster session must name one."""
+    try:
+        return work_root(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storepulse-"))
+    return work_root(spark)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path is missing or its
+    first write never finished. Any other error is raised, so that a table
+    that can't be read just now is never taken for one that isn't there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

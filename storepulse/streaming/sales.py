@@ -28,6 +28,7 @@ from storepulse.functions.money import CENTS, is_nan, is_present_amount, to_exac
 from storepulse.operators import rfm as rfm_ops
 from storepulse.sources.landed import NULL_TOKEN, SALES_COLUMNS, SALES_FILES, read_schema
 from storepulse.sources.parquet import write_parquet
+from storepulse.storage import read_if_written
 
 SALES_FEED_SCHEMA = T.StructType(
     [
@@ -94,12 +95,11 @@ class StoreRfmPublisher:
         return f"{self.state_dir}/activity/{batch_id:012d}"
 
     def _previous(self, spark: SparkSession, batch_id: int) -> str | None:
-        try:
-            log = spark.read.schema("batch_id long").parquet(f"{self.state_dir}/versions")
-            row = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()
-        except Exception:
+        log = read_if_written(spark, f"{self.state_dir}/versions")
+        if log is None:
             return None
-        return None if row is None or row[0] is None else self.version(row[0])
+        last = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        return None if last is None else self.version(last)
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
