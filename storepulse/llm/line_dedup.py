@@ -4,7 +4,7 @@ A line is removed if an earlier line, by doc_id and then by place, has a
 similar set of words. Lines of equal text are settled first, so only one of
 each goes on. Its words are ordered by rarity. Two sets can only be similar if
 they share one of their first few, rarest words; lengths, the places of the
-shared word and a 64-bit parity of the sets discard most pairs that do, and
+shared word and a 128-bit parity of the sets discard most pairs that do, and
 Jaccard similarity is computed for the rest.
 
 In a large group of near copies nearly every line resembles the group's first.
@@ -61,10 +61,13 @@ def _rare_words(lines: DataFrame, similarity: float) -> DataFrame:
         return F.shiftleft(level_of(F.col("counts"), h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     ordered = lines.withColumn("counts", counts).select(*PLACE, F.sort_array(F.transform(_words(F.col("line")), by_rarity)).alias("words"))
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda done, word: done.bitwiseXOR(one_bit(word)))
-    sized = ordered.select("*", F.size("words").alias("n"), parity.alias("parity"))
+
+    def parity(half: int) -> Column:
+        return F.aggregate("words", F.lit(0).cast("long"), lambda done, word: done.bitwiseXOR(one_bit(word, half)))
+
+    sized = ordered.select("*", F.size("words").alias("n"), parity(0).alias("parity0"), parity(1).alias("parity1"))
     prefix = F.slice("words", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - SLACK).cast("int") + 1)
-    rows = sized.select(*PLACE, "n", "parity", F.posexplode(prefix).alias("at", "word"))
+    rows = sized.select(*PLACE, "n", "parity0", "parity1", F.posexplode(prefix).alias("at", "word"))
     return rows.where(F.shiftrightunsigned("word", 56) > 0)  # a word of one line only finds nothing
 
 
@@ -74,8 +77,8 @@ def _may_match(a: str, b: str, similarity: float) -> Column:
     needed = _needed_overlap(n, m, similarity)
     lengths = F.least(n, m) >= F.greatest(n, m) * similarity - SLACK
     places = F.least(i, j) + F.least(n - i, m - j) >= needed
-    parity = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity"))) <= n + m - 2 * needed
-    return lengths & places & parity
+    differing = [F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in ("parity0", "parity1")]
+    return lengths & places & (differing[0] + differing[1] <= n + m - 2 * needed)
 
 
 def _place_pair(a: str, b: str) -> list[Column]:
@@ -97,7 +100,7 @@ def _similar_to_earlier(lines: DataFrame, similarity: float) -> DataFrame:
     """Places of the lines, each text once, that have a similar earlier line."""
     rows = cut_lineage(_rare_words(lines, similarity), "rare-words")
     same_word = Window.partitionBy("word").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row = F.struct(*PLACE, "n", "at", "parity")
+    row = F.struct(*PLACE, "n", "at", "parity0", "parity1")
     met = rows.select(row.alias("own"), F.first(row).over(same_word).alias("first"))
     later = (F.col("own.doc_id") != F.col("first.doc_id")) | (F.col("own.line_no") != F.col("first.line_no"))
     settled = cut_lineage(_verified(met.where(later & _may_match("own", "first", similarity)).select(*_place_pair("own", "first")), lines, similarity), "similar-lines")
