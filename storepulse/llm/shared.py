@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import string
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.storage import work_root
+from storepulse.storage import shared_root
 
 
 def lower_ascii(text: Column) -> Column:
@@ -17,19 +16,6 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder. A local session that names none
-    gets a temporary folder, since all its tasks run on this machine; a
-    cluster session must name one."""
-    try:
-        return work_root(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storepulse-"))
-    return work_root(spark)
-
-
 def new_folder(spark: SparkSession, name: str) -> str:
     """The path of a fresh folder under the shared checkpoint folder."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
