@@ -8,14 +8,14 @@ shared word and a 128-bit parity of the sets discard most pairs that do, and
 Jaccard similarity is computed for the rest.
 
 In a large group of near copies nearly every line resembles the group's first.
-So each line first meets the earliest line of each of its rare words, and only
-lines still unmatched are joined with all earlier ones. Everything is built
+So each line first meets the earliest line of each of its rarest words, and
+only lines still unmatched are then joined with all others. Everything is built
 from Spark's own functions.
 """
 
 from __future__ import annotations
 
-import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,23 +24,28 @@ from storepulse.llm.shared import cut_lineage, hash_filter, hash_levels, in_filt
 
 TEXT_KEY = ["hash", "check"]
 PLACE = ["doc_id", "line_no"]
+OTHER_SPACE = "\t\r\v\f"
 SLACK = 1e-9  # keeps ceil() from rounding up what is whole but for rounding errors
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that has words, with its place and the key of its text."""
-    text = F.translate("text", string.ascii_uppercase + "\t\r\v\f", string.ascii_lowercase + "    ")
-    placed = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    text = F.lower("text")
+    has_other_space = reduce(Column.__or__, [F.contains(text, F.lit(c)) for c in OTHER_SPACE])
+    spaced = F.when(has_other_space, F.translate(text, OTHER_SPACE, " " * len(OTHER_SPACE))).otherwise(text)
+    placed = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
     return placed.where(F.trim("line") != "").select("*", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"))
 
 
-def _first_of_each_text(lines: DataFrame) -> DataFrame:
-    """Each text once, at its first place. Texts that occur once, nearly all,
-    need no shuffle."""
+def _distinct_texts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each text once, at its first place, and the places of all further lines
+    of those texts. Texts that occur once, nearly all, need no shuffle."""
     repeated = hash_filter(lines.groupBy("hash").count().where("count > 1").select("hash"), 24)
     maybe = in_filter(repeated, F.col("hash"), 24)
-    first = lines.where(maybe).groupBy(*TEXT_KEY).agg(F.min(F.struct(*PLACE, "line")).alias("first"))
-    return lines.where(~maybe).select(*TEXT_KEY, *PLACE, "line").unionByName(first.select(*TEXT_KEY, "first.*"))
+    again = cut_lineage(lines.where(maybe), "repeated-lines")
+    first = cut_lineage(again.groupBy(*TEXT_KEY).agg(F.min(F.struct(*PLACE, "line")).alias("first")).select("first.*"), "first-lines")
+    once = cut_lineage(lines.where(~maybe).select(*PLACE, "line"), "lines")
+    return once.unionByName(first), again.select(*PLACE).join(first.select(*PLACE), PLACE, "left_anti")
 
 
 def _words(line: Column) -> Column:
@@ -54,13 +59,13 @@ def _needed_overlap(n: Column, m: Column, similarity: float) -> Column:
 def _rare_words(lines: DataFrame, similarity: float) -> DataFrame:
     """A row for each word by which a line may find a similar one: its place
     ``at`` in the line's order, and the line's place, size and parity."""
-    counts = hash_levels(lines.select(F.explode(_words(F.col("line"))).alias("word")).select(F.xxhash64("word").alias("h")))
+    counts = hash_levels(lines.select(F.explode(F.split("line", " ")).alias("word")).select(F.xxhash64("word").alias("h")), 23)
 
-    def by_rarity(word: Column) -> Column:
-        h = F.xxhash64(word)
-        return F.shiftleft(level_of(F.col("counts"), h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    def by_rarity(h: Column) -> Column:
+        return F.shiftleft(level_of(F.col("counts"), h, 23), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    ordered = lines.withColumn("counts", counts).select(*PLACE, F.sort_array(F.transform(_words(F.col("line")), by_rarity)).alias("words"))
+    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
+    ordered = lines.withColumn("counts", counts).select(*PLACE, F.sort_array(F.transform(hashes, by_rarity)).alias("words"))
 
     def parity(half: int) -> Column:
         return F.aggregate("words", F.lit(0).cast("long"), lambda done, word: done.bitwiseXOR(one_bit(word, half)))
@@ -99,36 +104,38 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 def _similar_to_earlier(lines: DataFrame, similarity: float) -> DataFrame:
     """Places of the lines, each text once, that have a similar earlier line."""
     rows = cut_lineage(_rare_words(lines, similarity), "rare-words")
+    # The shorter line of a similar pair has a shared word among even fewer of its first.
+    is_rarest = F.col("at") <= F.col("n") - _needed_overlap(F.col("n"), F.col("n"), similarity)
     same_word = Window.partitionBy("word").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     row = F.struct(*PLACE, "n", "at", "parity0", "parity1")
-    met = rows.select(row.alias("own"), F.first(row).over(same_word).alias("first"))
+    met = rows.where(is_rarest).select(row.alias("own"), F.first(row).over(same_word).alias("first"))
     later = (F.col("own.doc_id") != F.col("first.doc_id")) | (F.col("own.line_no") != F.col("first.line_no"))
     settled = cut_lineage(_verified(met.where(later & _may_match("own", "first", similarity)).select(*_place_pair("own", "first")), lines, similarity), "similar-lines")
 
+    # A settled line needs no further partner, but may be one.
     maybe = in_filter(hash_filter(settled.select(F.xxhash64(*PLACE).alias("h"))), F.xxhash64(*PLACE))
-    unmatched = rows.where(~maybe).unionByName(rows.where(maybe).join(settled, PLACE, "left_anti").select(rows.columns))
-    own, other = unmatched.alias("own"), rows.alias("other")
-    earlier = F.struct("other.doc_id", "other.line_no") < F.struct("own.doc_id", "own.line_no")
-    rest = own.join(other, (F.col("own.word") == F.col("other.word")) & earlier & _may_match("own", "other", similarity))
-    return settled.unionByName(_verified(rest.select(*_place_pair("own", "other")), lines, similarity))
+    known = rows.where(maybe).join(settled.withColumn("done", F.lit(True)), PLACE, "left").select(rows.columns + [F.coalesce("done", F.lit(False)).alias("settled")])
+    marked = rows.where(~maybe).withColumn("settled", F.lit(False)).unionByName(known)
+    short, long = marked.where(is_rarest).alias("short"), marked.alias("long")
+    short_place, long_place = (F.struct(*[f"{side}.{c}" for c in PLACE]) for side in ("short", "long"))
+    is_shorter = (F.col("short.n") < F.col("long.n")) | ((F.col("short.n") == F.col("long.n")) & (short_place < long_place))
+    is_open = ~F.when(long_place < short_place, F.col("short.settled")).otherwise(F.col("long.settled"))
+    rest = short.join(long, (F.col("short.word") == F.col("long.word")) & is_shorter & is_open & _may_match("short", "long", similarity))
+    pairs = rest.select(F.greatest(short_place, long_place).alias("own"), F.least(short_place, long_place).alias("other"))
+    return settled.unionByName(_verified(pairs.select(*_place_pair("own", "other")), lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """For each doc_id of ``docs`` (doc_id, text) that has such lines,
     ``removed``: the numbers, from 0, of its lines with a similar earlier line.
 
-    Words are what white space separates, A-Z lower-cased. Lines without words
+    Words are what white space separates, in lower case. Lines without words
     are never removed, nor are lines of documents without an id, which also
     remove none. Rows that repeat a doc_id count as one document, whose equal
     lines at equal places are the same line.
     """
-    lines = cut_lineage(_first_of_each_text(_lines(docs)), "lines")
-    similar = _similar_to_earlier(lines, similarity)
-    # All further lines of a text go, wherever its first line is.
-    places = _lines(docs).drop("line")
-    maybe = in_filter(hash_filter(places.groupBy("hash").count().where("count > 1").select("hash"), 24), F.col("hash"), 24)
-    copies = places.where(maybe).join(lines.where(maybe).select(*PLACE, F.lit(True).alias("is_first")), PLACE, "left").where("is_first is null")
-    gone = copies.select(*PLACE).unionByName(similar)
+    lines, copies = _distinct_texts(_lines(docs))
+    gone = copies.unionByName(_similar_to_earlier(lines, similarity))
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
