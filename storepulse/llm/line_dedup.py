@@ -120,7 +120,7 @@ def _similar_to_earlier(lines: DataFrame, similarity: float) -> DataFrame:
     short_place, long_place = (F.struct(*[f"{side}.{c}" for c in PLACE]) for side in ("short", "long"))
     is_shorter = (F.col("short.n") < F.col("long.n")) | ((F.col("short.n") == F.col("long.n")) & (short_place < long_place))
     is_open = ~F.when(long_place < short_place, F.col("short.settled")).otherwise(F.col("long.settled"))
-    rest = short.join(long, (F.col("short.word") == F.col("long.word")) & is_shorter & is_open & _may_match("short", "long", similarity))
+    rest = short.join(long, (F.col("short.word") == F.col("long.word")) & (short_place != long_place) & is_shorter & is_open & _may_match("short", "long", similarity))
     pairs = rest.select(F.greatest(short_place, long_place).alias("own"), F.least(short_place, long_place).alias("other"))
     return settled.unionByName(_verified(pairs.select(*_place_pair("own", "other")), lines, similarity))
 

@@ -61,6 +61,8 @@ def test_texts_without_repeated_lines(spark):
     docs = docs_of(spark, [(1, "A first line\n\nits own words"), (2, "a FIRST line\nand some news"), (3, "a first line"), (4, None), (None, "a first line")])
     rows = [(r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs).collect()]
     assert sorted(rows, key=str) == sorted([(1, "A first line\n\nits own words"), (2, "and some news"), (3, ""), (4, None), (None, "a first line")], key=str)
+    same_id = docs_of(spark, [(1, "a b c d e f g h i j"), (1, "a b c d e f g h i j k")])
+    assert line_dedup.repeated_lines(same_id).count() == 0
     assert line_dedup.drop_repeated_lines(docs_of(spark, ODD)).count() == len(ODD)
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
