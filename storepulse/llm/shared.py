@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from storepulse.storage import shared_root
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z lower-cased and every other character as it is."""
@@ -31,10 +33,16 @@ def id_sample(df: DataFrame, n: int) -> DataFrame:
 
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     """The frame written to the shared folder and read back, so that later
-    jobs, and tasks of lost executors, start from the files."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    jobs, and tasks of lost executors, start from the files. Shuffle files of
+    the write are removed when it ends, since nothing reads them again."""
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def hash_filter(hashes: DataFrame, log2_bits: int = 22) -> Column:
