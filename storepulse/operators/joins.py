@@ -59,18 +59,13 @@ def outer_join(
     key part never match and appear once, with the other side NULL.
     """
     left_part = [c for c in left.columns if c not in keys]
-    right_part = [c for c in right.columns if c not in keys]
     present = keys_present(keys)
 
-    left_rows = left.where(present).join(right.where(present), keys, "left")
-    left_unkeyed = _null_columns(left.where(~present), right, right_part)
+    left_rows = left.join(right.where(present), keys, "left")
     keys_of_left = (left_keys if left_keys is not None else left).where(present)
     right_only = right.join(keys_of_left.select(*keys).distinct(), keys, "left_anti")
     right_only = _null_columns(right_only, left, left_part)
-    return reduce(
-        DataFrame.unionByName,
-        [left_rows.select(*columns), left_unkeyed.select(*columns), right_only.select(*columns)],
-    )
+    return left_rows.select(*columns).unionByName(right_only.select(*columns))
 
 
 def features_sales_join(features: DataFrame, sales: DataFrame) -> DataFrame:

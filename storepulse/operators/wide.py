@@ -7,15 +7,15 @@ table by store type, date and department therefore only needs, per store
 and report key, the exact sum, the number of values, NaNs and rows of the
 fact rows, weighted by those repeat counts:
 
-1. sales are aggregated per (store_id, date, is_holiday[, dept]) where they
-   are read, so the shuffle carries at most one row per key instead of one
-   per sales row;
-2. each piece is weighted by the number of matching features rows, taken
-   from a key-count table of the features;
-3. features rows without a sales partner add rows without amounts;
-4. the pieces, now per store and report key, are joined with the store list
-   (one piece per store-list row, carrying its store_type), and store-list
-   rows without facts add one row each.
+1. sales are summed per (store_id, date, is_holiday[, dept]) where they are
+   read, and features counted per (store_id, date, is_holiday), so the shuffle
+   carries at most one row per key instead of one per source row;
+2. a full outer join of those rows gives each sum its weight, and leaves
+   features rows without a sales partner as rows without amounts;
+3. the sums per store and report key meet the store list in a second full
+   outer join, where stores without facts add one row each.
+
+Each table is read once, and no join key is hot after the sums.
 
 The result equals grouping the materialised wide table; the tests check it
 against both the wide-table form and reference SQL.
@@ -27,19 +27,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.money import CENTS, exact_mean_cents, is_nan, to_exact
-from storepulse.operators.joins import FACT_KEYS, keys_present
+from storepulse.operators.joins import FACT_KEYS
 
 MEASURES = ["_rows", "_vals", "_nans", "_exact"]
 FACT_REPORT_KEYS = ("date", "dept")
 
 
-def _zero_measures(rows: Column) -> list[Column]:
-    return [
-        rows.cast("long").alias("_rows"),
-        F.lit(0).cast("long").alias("_vals"),
-        F.lit(0).cast("long").alias("_nans"),
-        F.lit(None).cast("decimal(38,6)").alias("_exact"),
-    ]
+def _times(weight: str) -> list[Column]:
+    """The measures of rows that count ``weight`` times, or once if it is NULL.
+    A row that has no measures, for want of a partner, is one row without amounts."""
+    w = F.coalesce(F.col(weight), F.lit(1))
+    missing = {"_rows": 1, "_vals": 0, "_nans": 0}
+    counts = [(F.coalesce(F.col(m), F.lit(n)) * w).alias(m) for m, n in missing.items()]
+    return [*counts, (F.col("_exact") * w).alias("_exact")]
 
 
 def _sum_measures() -> list[Column]:
@@ -60,38 +60,15 @@ def wide_pieces(features: DataFrame, sales: DataFrame, stores: DataFrame, keys:
         F.count_if(is_nan(amount)).alias("_nans"),
         F.sum(to_exact(amount)).alias("_exact"),
     )
-    feature_counts = features.where(keys_present(FACT_KEYS)).groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("_nf"))
-    weight = F.coalesce(F.col("_nf"), F.lit(1))
-    weighted_sales = sales_sums.join(feature_counts, FACT_KEYS, "left").select(
-        "store_id",
-        *fact_keys,
-        *[(F.col(m) * weight).alias(m) for m in MEASURES],
-    )
-    sales_keys = sales.where(keys_present(FACT_KEYS)).select(*FACT_KEYS).distinct()
-    lone_keyed = feature_counts.join(sales_keys, FACT_KEYS, "left_anti").select(
-        *FACT_KEYS, F.col("_nf").alias("_n")
-    )
-    lone_unkeyed = features.where(~keys_present(FACT_KEYS)).groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    lone = lone_keyed.unionByName(lone_unkeyed).select(
-        "store_id",
-        *[F.col(k) if k == "date" else F.lit(None).cast("int").alias(k) for k in fact_keys],
-        *_zero_measures(F.col("_n")),
-    )
+    feature_counts = features.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("_nf"))
     facts = (
-        weighted_sales.unionByName(lone)
+        sales_sums.join(feature_counts, FACT_KEYS, "full")
+        .select("store_id", *fact_keys, *_times("_nf"))
         .groupBy("store_id", *fact_keys)
         .agg(*_sum_measures())
     )
-    listed = stores.select("store_id", "store_type")
-    with_type = facts.join(listed.where(F.col("store_id").isNotNull()), "store_id", "left")
-    fact_ids = facts.select("store_id").where(F.col("store_id").isNotNull()).distinct()
-    lone_stores = listed.join(fact_ids, "store_id", "left_anti").select(
-        "store_id",
-        "store_type",
-        *[F.lit(None).cast("date" if k == "date" else "int").alias(k) for k in fact_keys],
-        *_zero_measures(F.lit(1)),
-    )
-    return with_type.unionByName(lone_stores.select(*with_type.columns))
+    listed = stores.groupBy("store_id", "store_type").agg(F.count(F.lit(1)).alias("_nst"))
+    return facts.join(listed, "store_id", "full").select("store_id", "store_type", *fact_keys, *_times("_nst"))
 
 
 def wide_sales_by(

@@ -1,112 +1,86 @@
 """Column profile of the wide table without building the wide table.
 
-Every row of the wide table takes its columns from at most one features row,
-one sales row and one store-list row. A features row appears in as many wide
-rows as it has sales partners (at least one) times the store-list rows of its
-store (at least one); a sales row likewise with its features partners; a
-store-list row once per features-sales row of its store (at least once). So
-each column's count, mean, sample deviation, minimum and maximum over the
-wide table are weighted statistics over its source table, with weights taken
-from key-count tables. Sums of weights times values and of weights times
-squared values are kept as exact DECIMALs, so the mean and deviation carry
-no cancellation error. NaN makes mean and deviation NaN and is the largest
-value, as in the unweighted statistics.
+A features row appears in the wide table once per sales row of its key (at
+least once), times the store-list rows of its store (at least once); sales and
+store-list rows likewise. So each column's statistics are weighted sums over
+its own table. Each table is reduced to one row per join key, with its row
+count and moments, and two full outer joins of those rows give the weights.
+
+Moments are taken around the column's plain mean, which keeps the squares small
+and the deviation free of cancellation. NaN makes mean and deviation NaN and is
+the largest value, as in the unweighted statistics.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.joins import FACT_KEYS, keys_present
+from storepulse.operators.joins import FACT_KEYS
 from storepulse.sources.tables import FEATURE_MEASURES
 
-MOMENT_TYPE = "decimal(38,6)"
-VALUE_TYPE = "decimal(24,6)"
+SALES_MEASURES = ["dept", "weekly_sales"]
+STORE_TEXTS = ["store_type", "store_name"]
+SUMS, TEXT_SUMS = ("n", "s1", "s2"), ("n",)
+
+
+def _centres(df: DataFrame, columns: list[str]) -> Column:
+    """The mean of each column's finite values, 0 without any, as one struct."""
+    finite = [(c, F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double"))) for c in columns]
+    return df.agg(F.struct(*[F.coalesce(F.avg(x), F.lit(0.0)).alias(c) for c, x in finite])).scalar()
 
 
-def _moments(column: str) -> list[Column]:
-    """Unweighted partial moments of one column within a group."""
+def _moments(column: str, centres: Column) -> list[Column]:
     x = F.col(column).cast("double")
-    present = x.isNotNull()
-    number = present & ~F.isnan(x)
-    exact = F.when(number, x).cast(VALUE_TYPE)
+    off = x - centres[column]
     return [
-        F.count_if(present).alias(f"{column}__n"),
-        F.count_if(F.isnan(x)).alias(f"{column}__nan"),
-        F.count_if(number).alias(f"{column}__k"),
-        F.sum(exact).cast(MOMENT_TYPE).alias(f"{column}__s1"),
-        F.sum((exact * exact).cast(MOMENT_TYPE)).alias(f"{column}__s2"),
+        F.count(x).alias(f"{column}__n"),
+        F.sum(off).alias(f"{column}__s1"),
+        F.sum(off * off).alias(f"{column}__s2"),
         F.min(x).alias(f"{column}__min"),
         F.max(x).alias(f"{column}__max"),
     ]
 
 
-def _weighted_total(column: str, weight: Column) -> list[Column]:
-    """Totals over groups of partial moments, each group weighted."""
-    w = weight
-    return [
-        F.sum(F.col(f"{column}__n") * w).alias(f"{column}__n"),
-        F.sum(F.col(f"{column}__nan") * w).alias(f"{column}__nan"),
-        F.sum(F.col(f"{column}__k") * w).alias(f"{column}__k"),
-        F.sum((F.col(f"{column}__s1") * w).cast(MOMENT_TYPE)).alias(f"{column}__s1"),
-        F.sum((F.col(f"{column}__s2") * w).cast(MOMENT_TYPE)).alias(f"{column}__s2"),
-        F.min(f"{column}__min").alias(f"{column}__min"),
-        F.max(f"{column}__max").alias(f"{column}__max"),
-    ]
+def _text_moments(column: str) -> list[Column]:
+    return [F.count(column).alias(f"{column}__n"), F.min(column).alias(f"{column}__min"), F.max(column).alias(f"{column}__max")]
 
 
-def _weighted_stats(df: DataFrame, column: str, weight: str = "_w") -> list[Column]:
-    x = F.col(column).cast("double")
-    w = F.col(weight)
-    present = x.isNotNull()
-    number = present & ~F.isnan(x)
-    exact = F.when(number, x).cast(VALUE_TYPE)
+def _weighted(column: str, weight: Column, sums: tuple[str, ...] = SUMS) -> list[Column]:
+    """Totals of partial moments, each row counted ``weight`` times."""
     return [
-        F.sum(F.when(present, w)).alias(f"{column}__n"),
-        F.sum(F.when(F.isnan(x), w)).alias(f"{column}__nan"),
-        F.sum(F.when(number, w)).alias(f"{column}__k"),
-        F.sum((exact * w).cast(MOMENT_TYPE)).alias(f"{column}__s1"),
-        F.sum((exact * exact * w).cast(MOMENT_TYPE)).alias(f"{column}__s2"),
-        F.min(x).alias(f"{column}__min"),
-        F.max(x).alias(f"{column}__max"),
+        *[F.sum(F.col(f"{column}__{s}") * weight).alias(f"{column}__{s}") for s in sums],
+        F.min(f"{column}__min").alias(f"{column}__min"),
+        F.max(f"{column}__max").alias(f"{column}__max"),
     ]
 
 
-def _numeric_row(column: str) -> Column:
-    n, nan, k = (F.coalesce(F.col(f"{column}__{p}"), F.lit(0)) for p in ("n", "nan", "k"))
-    s1, s2 = F.col(f"{column}__s1"), F.col(f"{column}__s2")
-    mean = s1.cast("double") / k
-    # Sum of squared deviations, s2 - s1^2 / k, formed in DECIMAL so that no
-    # cancellation happens in floating point.
-    ss = (s2 - s1 * s1 / k.cast("decimal(20,0)")).cast("double")
-    sd = F.sqrt(F.greatest(ss, F.lit(0.0)) / (k - F.lit(1)))
-    nan_d = F.lit(float("nan"))
+def _profile_row(column: str, mean: Column, stddev: Column, is_text: bool) -> Column:
+    low, high = F.col(f"{column}__min"), F.col(f"{column}__max")
+    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     return F.struct(
         F.lit(column).alias("column_name"),
-        n.cast("long").alias("n"),
-        F.when(nan > 0, nan_d).when(k > 0, mean).alias("mean"),
-        F.when(n < 2, F.lit(None).cast("double")).when(nan > 0, nan_d).when(k >= 2, sd).alias("stddev"),
-        F.col(f"{column}__min").alias("min_value"),
-        F.col(f"{column}__max").alias("max_value"),
-        F.lit(None).cast("string").alias("min_text"),
-        F.lit(None).cast("string").alias("max_text"),
+        F.coalesce(F.col(f"{column}__n"), F.lit(0)).cast("long").alias("n"),
+        mean.alias("mean"),
+        stddev.alias("stddev"),
+        (no_number if is_text else low).alias("min_value"),
+        (no_number if is_text else high).alias("max_value"),
+        (low if is_text else no_text).alias("min_text"),
+        (high if is_text else no_text).alias("max_text"),
     )
 
 
+def _numeric_row(column: str, centres: Column) -> Column:
+    n, s1, s2, low, high = (F.col(f"{column}__{p}") for p in (*SUMS, "min", "max"))
+    squares = F.greatest(s2 - s1 * (s1 / n), F.lit(0.0))
+    # high - low is 0 for equal numbers, and NaN where every value is NaN.
+    stddev = F.when(n >= 2, F.when(low == high, high - low).otherwise(F.sqrt(squares / (n - 1))))
+    return _profile_row(column, F.when(n > 0, centres[column] + s1 / n), stddev, is_text=False)
+
+
 def _text_row(column: str) -> Column:
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.coalesce(F.col(f"{column}__n"), F.lit(0)).cast("long").alias("n"),
-        F.lit(None).cast("double").alias("mean"),
-        F.lit(None).cast("double").alias("stddev"),
-        F.lit(None).cast("double").alias("min_value"),
-        F.lit(None).cast("double").alias("max_value"),
-        F.col(f"{column}__min").alias("min_text"),
-        F.col(f"{column}__max").alias("max_text"),
-    )
+    nothing = F.lit(None).cast("double")
+    return _profile_row(column, nothing, nothing, is_text=True)
 
 
 def wide_profile(features: DataFrame, sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -114,70 +88,44 @@ def wide_profile(features: DataFrame, sales: DataFrame, stores: DataFrame) -> Da
     numeric and text column of the wide table of ``features`` (typed, with
     ``date``), ``sales`` (typed) and ``stores``, one row per column, in the
     column order of the wide table."""
-    present = keys_present(FACT_KEYS)
-    nf = features.where(present).groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("_nf"))
-    ns = sales.where(present).groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("_ns"))
-    nst = stores.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(F.count(F.lit(1)).alias("_nst"))
-    store_w = F.coalesce(F.col("_nst"), F.lit(1))
-
-    # Moments per join key first, so rows are reduced where they are read
-    # and only per-key summaries reach the joins with the key counts.
-    sales_columns = ["dept", "weekly_sales"]
-    f_keyed = (
-        features.groupBy(*FACT_KEYS)
-        .agg(*[m for c in FEATURE_MEASURES for m in _moments(c)])
-        .join(ns, FACT_KEYS, "left")
-        .join(nst, "store_id", "left")
-        .withColumn("_w", F.coalesce(F.col("_ns"), F.lit(1)) * store_w)
+    of_features, of_sales = _centres(features, FEATURE_MEASURES), _centres(sales, SALES_MEASURES)
+    of_stores = _centres(stores, ["store_id", "size_sqft"])
+    rows = F.count(F.lit(1))
+    f = features.groupBy(*FACT_KEYS).agg(rows.alias("_nf"), *[m for c in FEATURE_MEASURES for m in _moments(c, of_features)])
+    s = sales.groupBy(*FACT_KEYS).agg(rows.alias("_ns"), *[m for c in SALES_MEASURES for m in _moments(c, of_sales)])
+    st = stores.groupBy("store_id").agg(
+        rows.alias("_nst"), *_moments("size_sqft", of_stores), *[m for c in STORE_TEXTS for m in _text_moments(c)]
     )
-    s_keyed = (
-        sales.groupBy(*FACT_KEYS)
-        .agg(*[m for c in sales_columns for m in _moments(c)])
-        .join(nf, FACT_KEYS, "left")
-        .join(nst, "store_id", "left")
-        .withColumn("_w", F.coalesce(F.col("_nf"), F.lit(1)) * store_w)
+
+    # NULL key parts never match, so their rows stay apart and count once.
+    nf, ns, nst, facts = (F.coalesce(F.col(c), F.lit(1)) for c in ("_nf", "_ns", "_nst", "_facts"))
+    per_store = f.join(s, FACT_KEYS, "full").groupBy("store_id").agg(
+        F.sum(nf * ns).alias("_facts"),
+        *[t for c in FEATURE_MEASURES for t in _weighted(c, ns)],
+        *[t for c in SALES_MEASURES for t in _weighted(c, nf)],
     )
-    # Features-sales rows per store: matched pairs, lone keys and rows with a NULL key part.
-    pairs = nf.join(ns, FACT_KEYS, "full").select(
-        "store_id",
-        F.when(F.col("_nf").isNotNull() & F.col("_ns").isNotNull(), F.col("_nf") * F.col("_ns"))
-        .otherwise(F.coalesce(F.col("_nf"), F.col("_ns")))
-        .alias("_k"),
+    id_off = F.col("store_id").cast("double") - of_stores["store_id"]
+    listed = per_store.join(st, "store_id", "full").select(
+        "*",
+        F.col("store_id").isNotNull().cast("long").alias("store_id__n"),
+        id_off.alias("store_id__s1"),
+        (id_off * id_off).alias("store_id__s2"),
+        *[F.col("store_id").cast("double").alias(f"store_id__{end}") for end in ("min", "max")],
     )
-    unkeyed = features.where(~present).select("store_id").unionByName(sales.where(~present).select("store_id"))
-    fs_rows = pairs.unionByName(unkeyed.select("store_id", F.lit(1).cast("long").alias("_k"))).groupBy("store_id").agg(
-        F.sum("_k").alias("_k")
+    total = listed.agg(
+        *_weighted("store_id", facts * nst),
+        *[t for c in [*FEATURE_MEASURES, *SALES_MEASURES] for t in _weighted(c, nst)],
+        *_weighted("size_sqft", facts),
+        *[t for c in STORE_TEXTS for t in _weighted(c, facts, TEXT_SUMS)],
     )
-    id_rows = fs_rows.join(nst, "store_id", "left").select("store_id", (F.col("_k") * store_w).alias("_w"))
-    listed_w = stores.join(fs_rows.where(F.col("store_id").isNotNull()), "store_id", "left").withColumn(
-        "_w", F.coalesce(F.col("_k"), F.lit(1))
+    return total.select(
+        F.inline(
+            F.array(
+                _numeric_row("store_id", of_stores),
+                *[_numeric_row(c, of_features) for c in FEATURE_MEASURES],
+                *[_numeric_row(c, of_sales) for c in SALES_MEASURES],
+                _numeric_row("size_sqft", of_stores),
+                *[_text_row(c) for c in STORE_TEXTS],
+            )
+        )
     )
-    lone_store_ids = listed_w.where(F.col("_k").isNull()).select("store_id", F.lit(1).cast("long").alias("_w"))
-    ids = id_rows.unionByName(lone_store_ids)
-
-    parts = [
-        ids.agg(*_weighted_stats(ids, "store_id")),
-        f_keyed.agg(*[t for c in FEATURE_MEASURES for t in _weighted_total(c, F.col("_w"))]),
-        s_keyed.agg(*[t for c in sales_columns for t in _weighted_total(c, F.col("_w"))]),
-        listed_w.agg(
-            *_weighted_stats(listed_w, "size_sqft"),
-            *[
-                a
-                for c in ("store_type", "store_name")
-                for a in (
-                    F.sum(F.when(F.col(c).isNotNull(), F.col("_w"))).alias(f"{c}__n"),
-                    F.min(c).alias(f"{c}__min"),
-                    F.max(c).alias(f"{c}__max"),
-                )
-            ],
-        ),
-    ]
-    rows = [
-        [_numeric_row("store_id")],
-        [_numeric_row(c) for c in FEATURE_MEASURES],
-        [_numeric_row("dept"), _numeric_row("weekly_sales")],
-        [_numeric_row("size_sqft"), _text_row("store_type"), _text_row("store_name")],
-    ]
-    # Each part is one aggregate row, expanded once into one row per column.
-    expanded = [part.select(F.inline(F.array(*structs))) for part, structs in zip(parts, rows)]
-    return reduce(DataFrame.unionByName, expanded)
