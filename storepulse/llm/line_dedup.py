@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.shared import cut_lineage, hash_filter, hash_levels, in_filter, level_of, one_bit
+from storepulse.operators.joins import keys_present
 
 TEXT_KEY = ["hash", "check"]
 PLACE = ["doc_id", "line_no"]
@@ -41,10 +42,12 @@ def _distinct_texts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each text once, at its first place, and the places of all further lines
     of those texts. Texts that occur once, nearly all, need no shuffle."""
     repeated = hash_filter(lines.groupBy("hash").count().where("count > 1").select("hash"), 24)
-    maybe = in_filter(repeated, F.col("hash"), 24)
-    again = cut_lineage(lines.where(maybe), "repeated-lines")
+    marked = lines.withColumn("again", in_filter(repeated, F.col("hash"), 24))
+    keys = [F.when(F.col("again"), F.col(c)).alias(c) for c in TEXT_KEY]
+    placed = cut_lineage(marked.select(*PLACE, "line", "again", *keys), "lines")
+    again = placed.where("again")
     first = cut_lineage(again.groupBy(*TEXT_KEY).agg(F.min(F.struct(*PLACE, "line")).alias("first")).select("first.*"), "first-lines")
-    once = cut_lineage(lines.where(~maybe).select(*PLACE, "line"), "lines")
+    once = placed.where(~F.col("again")).select(*PLACE, "line")
     return once.unionByName(first), again.select(*PLACE).join(first.select(*PLACE), PLACE, "left_anti")
 
 
@@ -64,7 +67,8 @@ def _rare_words(lines: DataFrame, similarity: float) -> DataFrame:
     def by_rarity(h: Column) -> Column:
         return F.shiftleft(level_of(F.col("counts"), h, 23), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
+    # Numbers are told apart faster than strings.
+    hashes = F.array_remove(F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
     ordered = lines.withColumn("counts", counts).select(*PLACE, F.sort_array(F.transform(hashes, by_rarity)).alias("words"))
 
     def parity(half: int) -> Column:
@@ -116,11 +120,15 @@ def _similar_to_earlier(lines: DataFrame, similarity: float) -> DataFrame:
     maybe = in_filter(hash_filter(settled.select(F.xxhash64(*PLACE).alias("h"))), F.xxhash64(*PLACE))
     known = rows.where(maybe).join(settled.withColumn("done", F.lit(True)), PLACE, "left").select(rows.columns + [F.coalesce("done", F.lit(False)).alias("settled")])
     marked = rows.where(~maybe).withColumn("settled", F.lit(False)).unionByName(known)
-    short, long = marked.where(is_rarest).alias("short"), marked.alias("long")
+    # Both sides are the same rows, so that one shuffle serves both. The join would
+    # add its own null checks to each side, and so tell them apart, but for these.
+    marked = marked.where(keys_present(marked.columns))
+    short, long = marked.alias("short"), marked.alias("long")
     short_place, long_place = (F.struct(*[f"{side}.{c}" for c in PLACE]) for side in ("short", "long"))
     is_shorter = (F.col("short.n") < F.col("long.n")) | ((F.col("short.n") == F.col("long.n")) & (short_place < long_place))
     is_open = ~F.when(long_place < short_place, F.col("short.settled")).otherwise(F.col("long.settled"))
-    rest = short.join(long, (F.col("short.word") == F.col("long.word")) & (short_place != long_place) & is_shorter & is_open & _may_match("short", "long", similarity))
+    is_early = F.col("short.at") <= F.col("short.n") - _needed_overlap(F.col("short.n"), F.col("long.n"), similarity)
+    rest = short.join(long, (F.col("short.word") == F.col("long.word")) & is_shorter & is_early & (short_place != long_place) & is_open & _may_match("short", "long", similarity))
     pairs = rest.select(F.greatest(short_place, long_place).alias("own"), F.least(short_place, long_place).alias("other"))
     return settled.unionByName(_verified(pairs.select(*_place_pair("own", "other")), lines, similarity))
 
