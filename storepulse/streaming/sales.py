@@ -43,14 +43,14 @@ SALES_FEED_SCHEMA = T.StructType(
 INGESTED_COLUMNS = ["store_id", "dept", "week_date", "date", "weekly_sales", "is_holiday", "loaded_at"]
 
 
-def sales_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The sales feed as a stream of Parquet files landing in ``source``,
-    in the order they land, ``files_per_batch`` files per micro-batch."""
-    return (
-        spark.readStream.schema(SALES_FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def sales_feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The sales feed as a stream of Parquet files landing in ``source``, in
+    the order they land. A micro-batch takes all files that have landed, or at
+    most ``files_per_batch``."""
+    reader = spark.readStream.schema(SALES_FEED_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -60,12 +60,12 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 
 
 def start_sales_ingest(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append typed feed rows (with the parsed ``date``) to Parquet at
     ``sink``. Read the sink with ``spark.read.parquet(sink)``: only files of
     committed batches are listed, so a batch is never seen twice."""
-    typed = sales_feed_stream(spark, source).withColumn("date", parse_day_first("week_date"))
+    typed = sales_feed_stream(spark, source, files_per_batch).withColumn("date", parse_day_first("week_date"))
     writer = (
         typed.select(*INGESTED_COLUMNS)
         .writeStream.format("parquet")
@@ -121,13 +121,13 @@ class StoreRfmPublisher:
 
 
 def start_store_rfm(
-    spark: SparkSession, source: str, state_dir: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, state_dir: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep the store RFM table at ``<state_dir>/rfm`` up to date as the
     sales feed streams in. Activity counts rows with a store, a parsable
     date and an amount that is neither NULL nor NaN, repeats and
     restatements as they stand."""
-    feed = sales_feed_stream(spark, source).select(
+    feed = sales_feed_stream(spark, source, files_per_batch).select(
         "store_id", parse_day_first("week_date").alias("date"), "weekly_sales"
     )
     complete = feed.where(
@@ -206,6 +206,7 @@ def start_weekly_type_totals(
     checkpoint: str,
     lateness_days: int = 28,
     available_now: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Weekly sales totals per store type, each week emitted once it closes.
 
@@ -224,7 +225,7 @@ def start_weekly_type_totals(
     Spark evaluates those filters before the watermark. The store list is a
     static table joined to every micro-batch.
     """
-    feed = sales_feed_stream(spark, source).withWatermark("loaded_at", "0 seconds")
+    feed = sales_feed_stream(spark, source, files_per_batch).withWatermark("loaded_at", "0 seconds")
     typed = feed.select(
         "store_id", parse_day_first("week_date").alias("date"), "weekly_sales", "loaded_at"
     ).withColumn("closes", midnight_utc("date") + F.expr(f"INTERVAL {lateness_days} DAYS"))
