@@ -81,8 +81,9 @@ class ToxicityModel:
 def fit(texts: list[str | None], toxic: np.ndarray, settings: Settings = Settings()) -> ToxicityModel:
     """Train on whole texts and their 0/1 labels with full-batch Adam.
 
-    Classes weigh alike whatever their shares. With one class or no text the
-    model scores every document 0.5.
+    Classes weigh alike whatever their shares. With one class, no text or no
+    n-gram that tells the classes apart, the model scores every document
+    exactly 0.5: undecided, which is no reason to call it toxic.
     """
     s, y = settings, np.asarray(toxic, "f8")
     buckets = 1 << s.log2_buckets
@@ -113,6 +114,8 @@ def fit(texts: list[str | None], toxic: np.ndarray, settings: Settings = Setting
     chance = (pairs[0] + pairs[1]) * pairs[1].sum() / (pairs[0].sum() + pairs[1].sum())
     surprise = np.abs(pairs[1] - chance) / np.sqrt(np.maximum(chance, 1e-9))
     chosen = np.flatnonzero((surprise >= s.min_surprise) & (np.maximum(*expected) >= s.min_ratio * np.minimum(*expected)))
+    if len(chosen) == 0:
+        return ToxicityModel(s, np.zeros(buckets), 0.0)
     row = np.full(buckets, len(chosen))
     row[chosen] = np.arange(len(chosen))
     gram = row[gram]  # the last row belongs to all others and stays at zero
