@@ -65,7 +65,7 @@ class ItemIndex:
     """The seeds of a block of test items. Items of fewer than ``min_run``
     words must occur as a whole; those without words never match."""
 
-    def __init__(self, items: list[tuple[int, str | None]], min_run: int):
+    def __init__(self, items: list[tuple[int | None, str | None]], min_run: int):
         self.vocabulary: dict[str, int] = {}
         self.items, self.min_run = [], min_run
         self.seeds: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
@@ -96,12 +96,12 @@ class ItemIndex:
                 coverage = tile(own, doc, seeds, size) / len(own)
                 if coverage >= min_coverage:
                     found.append({"item_id": item_id, "coverage": coverage})
-        return sorted(found, key=lambda x: x["item_id"])
+        return sorted(found, key=lambda x: (x["item_id"] is not None, x["item_id"]))
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str | None]]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str | None]]]:
     block, held = [], 0
-    for row in benchmark.where("item_id is not null").select("item_id", "text").toLocalIterator():
+    for row in benchmark.select("item_id", "text").toLocalIterator():
         block.append((row.item_id, row.text))
         held += len(row.text or "")
         if held >= block_chars:
@@ -118,11 +118,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_run: int = 5, min_cove
     The benchmark goes to the tasks in blocks of about ``block_chars``, so its
     size bounds the number of passes, not memory; documents are never
     shuffled. Null and empty texts have no leaks; an item_id that repeats is
-    reported once per text that leaks. Other columns pass through; a column
+    reported once per text that leaks, and so are items without an id, which
+    come first with a null item_id. Other columns pass through; a column
     named ``leaks`` is replaced.
     """
 
-    def finder(items: list[tuple[int, str | None]]) -> Column:
+    def finder(items: list[tuple[int | None, str | None]]) -> Column:
         @F.pandas_udf(LEAKS)
         def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             index = ItemIndex(items, min_run)

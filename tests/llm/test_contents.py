@@ -106,6 +106,15 @@ def test_reordered_passages_are_leaks(spark):
         assert {r.doc_id: [x["item_id"] for x in r.leaks] for r in found.collect()} == {1: [1], 2: [1], 3: [], 4: [2], 5: []}
 
 
+def test_items_without_an_id_are_leaks(spark):
+    benchmark = [(None, "one two three four five six"), (None, "five six seven eight nine ten"), (3, "three four five six seven eight")]
+    benchmark = spark.createDataFrame(benchmark, "item_id long, text string")
+    texts = {1: "one two three four five six seven eight nine ten", 2: "nothing of it"}
+    for block_chars in (1, 1000):
+        found = decontamination.find_leaks(docs_of(spark, texts), benchmark, block_chars=block_chars)
+        assert {r.doc_id: [x["item_id"] for x in r.leaks] for r in found.collect()} == {1: [None, None, 3], 2: []}
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     changes = [
         ("spam", "bad.example", "block", "2024-01-10"), ("spam", "bad.example", "remove", "2024-02-10"), ("spam", "bad.example", "block", "2024-03-10"),
