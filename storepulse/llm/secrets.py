@@ -15,8 +15,18 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ASSIGN, ACCESS, HEX, RANDOM_HEX, RANDOM_TEXT = "assign", "access", "hex", "random_hex", "random_text"
-KINDS = (ASSIGN, ACCESS, HEX, RANDOM_HEX, RANDOM_TEXT)
+ASSIGN, ACCESS, HEX = "assign", "access", "hex"
+RANDOM_HEX, RANDOM_TEXT, RANDOM_LOWER, RANDOM_UPPER = "random_hex", "random_text", "random_lower", "random_upper"
+KINDS = (ASSIGN, ACCESS, HEX, RANDOM_HEX, RANDOM_TEXT, RANDOM_LOWER, RANDOM_UPPER)
+
+# Character classes of random strings; the first that matches counts. Those of one case hold no
+# signs, since words and numbers joined by dashes or slashes are as varied as keys.
+CLASSES = {
+    RANDOM_HEX: r"^[0-9A-Fa-f]+$",
+    RANDOM_TEXT: r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])",
+    RANDOM_LOWER: r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+=*$",
+    RANDOM_UPPER: r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+=*$",
+}
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 CANDIDATE = r"(([A-Za-z0-9+/_-]{24,}={0,2}))"
@@ -74,10 +84,20 @@ def _spans(kind: str, found: Column) -> Column:
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
-def find_secrets(docs: DataFrame, window: int = 24, hex_bits: float = 3.0, text_bits: float = 4.0, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    window: int = 24,
+    hex_bits: float = 3.0,
+    text_bits: float = 4.0,
+    allowed: tuple[str, ...] = ALLOWED,
+    lower_bits: float = 3.75,
+    upper_bits: float = 3.65,
+) -> DataFrame:
     """``docs`` with ``found``: an array of (start, rank, end, kind) in code
     points, end exclusive, by start and then in the order of ``KINDS``.
 
+    Each character class has its own threshold of entropy, in bits a character:
+    the fewer characters a class has, the less a random string of it reaches.
     The allow-list and known forms suppress only strings found by entropy.
     Null and empty texts have an empty array. Other columns and repeated rows
     pass through; a column named ``found`` is replaced.
@@ -97,19 +117,23 @@ def find_secrets(docs: DataFrame, window: int = 24, hex_bits: float = 3.0, text_
         _spans(HEX, where(text.rlike("[0-9a-f]{32}"), "([0-9a-f]{32,})")),
     )
 
+    bits = {RANDOM_HEX: hex_bits, RANDOM_TEXT: text_bits, RANDOM_LOWER: lower_bits, RANDOM_UPPER: upper_bits}
+
     def random(kind: str) -> Column:
         def accept(m: Column) -> Column:
-            value, is_hex = m["value"], m["value"].rlike("^[0-9A-Fa-f]+$")
-            shape = is_hex if kind == RANDOM_HEX else ~is_hex & value.rlike("[0-9]") & value.rlike("[A-Z]") & value.rlike("[a-z]")
+            value = m["value"]
+            shape = value.rlike(CLASSES[kind])
+            if kind != RANDOM_HEX:
+                shape = shape & ~value.rlike(CLASSES[RANDOM_HEX])
             plain = F.lit(True)
             for pattern in allowed:
                 plain = plain & ~value.rlike(pattern)
             inside = F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-            return shape & plain & ~inside & (peak_entropy(value, window) >= (hex_bits if kind == RANDOM_HEX else text_bits))
+            return shape & plain & ~inside & (peak_entropy(value, window) >= bits[kind])
 
         return _spans(kind, F.filter("candidates", accept))
 
     rest = [c for c in docs.columns if c.lower() not in {"found", "known", "candidates"}]
     candidates = where(text.rlike("[A-Za-z0-9+/_-]{24}"), CANDIDATE)
     staged = docs.select(*rest, known.alias("known"), candidates.alias("candidates"))
-    return staged.select(*rest, F.sort_array(F.concat("known", random(RANDOM_HEX), random(RANDOM_TEXT))).alias("found"))
+    return staged.select(*rest, F.sort_array(F.concat("known", *[random(kind) for kind in CLASSES])).alias("found"))

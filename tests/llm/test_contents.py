@@ -67,6 +67,12 @@ def test_random_strings_and_allow_list(spark):
     assert spans(secrets.find_secrets(docs_of(spark, texts)), secrets.KINDS) == {1: [("random_text", 4, 32)], 2: [], 3: [], 4: []}
 
 
+def test_random_strings_of_one_case(spark):
+    # Made-up keys; the third has too little variety and the fourth is words and a year.
+    texts = {1: "use q8v3tnlx0pbk7wry2hdm5sgc1jf now", 2: "use ZQ4V3TNLX2PBK7WRY2HDM5SGC6JF now", 3: "use zx1zx1zx1zx1zx1zx1zx1zx1zx1 now", 4: "see top-places-to-visit-in-spring-2024"}
+    assert spans(secrets.find_secrets(docs_of(spark, texts)), secrets.KINDS) == {1: [("random_lower", 4, 31)], 2: [("random_upper", 4, 32)], 3: [], 4: []}
+
+
 def test_odd_rows_pass_through(spark):
     model = toxicity.fit(["bad idiot word", "good fine word"], np.array([1, 0]))
     benchmark = spark.createDataFrame([(1, None), (2, ""), (None, "no id here")], "item_id long, text string")
