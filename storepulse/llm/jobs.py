@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontamination, exact_dedup, line_dedup, packing, personal_data, secrets, simhash, token_store, toxicity
+from storepulse.llm import decontamination, exact_dedup, infilling, line_dedup, packing, personal_data, secrets, simhash, token_store, toxicity
 from storepulse.llm.shared import lower_ascii, new_folder
 
 END_OF_TEXT = 2
@@ -114,3 +114,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id").join(line_dedup.repeated_lines(docs), "doc_id", "left").select(
         "doc_id", F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")
     )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example: digests of what the model
+    sees and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(documents(spark, data_dir).select("doc_id", "text"))
+    restored = infilling.original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )

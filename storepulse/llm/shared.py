@@ -23,6 +23,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the next longer one that is no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def id_sample(df: DataFrame, n: int) -> DataFrame:
     """At most ``n`` rows: those whose doc_id hashes are smallest. Only hashes
     are sorted, never texts."""
