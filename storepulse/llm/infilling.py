@@ -28,6 +28,9 @@ TOKEN = re.compile(r"[A-Za-z]+|[^A-Za-z]")
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 
+# In Latin-1, where all other characters become one sign: letters are equal, everything else is a space.
+SHAPES = bytes(97 if chr(b).isascii() and chr(b).isalpha() else 32 for b in range(256))
+
 WINDOW = 16  # characters that decide whether a chunk ends
 MEAN_BITS = 8  # a chunk ends after one character in 2**8
 LONGEST = 1 << 14
@@ -63,8 +66,8 @@ class TokenCounter:
         """Number of tokens, and whether the first and the last one are letters."""
         found = self.kept.get(chunk)
         if found is None:
-            tokens = TOKEN.findall(chunk)
-            found = len(tokens), *(chunk[i].isascii() and chunk[i].isalpha() for i in (0, -1))
+            shape = chunk.encode("latin-1", "replace").translate(SHAPES)
+            found = shape.count(b" ") + len(shape.split()), shape[0] == 97, shape[-1] == 97
             if len(self.kept) >= self.max_kept:
                 self.kept.clear()
             self.kept[chunk] = found
@@ -141,6 +144,17 @@ def fill_in_middle(docs: DataFrame, seed: int = 1, plain_percent: int = 10, suff
 
 def original_text(output: Column, form: Column) -> Column:
     """The text that ``fill_in_middle`` was given, from its output and form."""
-    parts = F.split(output, f"{PREFIX}|{SUFFIX}|{MIDDLE}", -1)
-    one, two, last = (F.get(parts, F.lit(i)) for i in (1, 2, 3))
-    return F.when(form == PLAIN, output).when(form == SUFFIX_FIRST, F.concat(two, last, one)).otherwise(F.concat(one, last, two))
+
+    def parts(second_mark: str) -> tuple[Column, Column]:
+        moved = F.substring_index(output, MIDDLE, 1)
+        first = F.substring_index(moved, second_mark, 1)
+        return F.substring(first, F.lit(1 + len(second_mark)), F.length(first)), F.substring_index(moved, second_mark, -1)
+
+    middle = F.substring_index(output, MIDDLE, -1)
+    prefix, suffix = parts(SUFFIX)
+    suffix_first, prefix_second = parts(PREFIX)
+    return (
+        F.when(form == PLAIN, output)
+        .when(form == SUFFIX_FIRST, F.concat(prefix_second, middle, suffix_first))
+        .otherwise(F.concat(prefix, middle, suffix))
+    )

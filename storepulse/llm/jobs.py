@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import decontamination, exact_dedup, infilling, line_dedup, packing, personal_data, secrets, simhash, token_store, toxicity
+from storepulse.llm import decontamination, exact_dedup, infilling, line_dedup, packing, personal_data, secrets, simhash, spellings, suffix_tree, token_store, toxicity
 from storepulse.llm.shared import lower_ascii, new_folder
 
 END_OF_TEXT = 2
@@ -125,3 +125,20 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("tokens").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the corpus with its likely right spelling. Some words lose a
+    letter first, so that there are variants to find."""
+    return spellings.spelling_variants(spellings.vocabulary(documents(spark, data_dir), slip_one_in=97))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a model of the other four fifths of
+    the corpus, or for the documents in those, of the texts it has learnt from."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    not_learnt = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    model = suffix_tree.train(docs.where(~F.coalesce(not_learnt, F.lit(False))))
+    scored = suffix_tree.score(docs, model)
+    train_tokens = F.lit(model.tree.total).cast("long").alias("train_tokens")
+    return scored.select("doc_id", not_learnt.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
