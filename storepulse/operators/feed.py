@@ -92,6 +92,16 @@ def features_quarantine(features: DataFrame) -> DataFrame:
     )
 
 
+def store_conditions(features: DataFrame) -> DataFrame:
+    """The features rows that :func:`features_quarantine` accepts, with all their
+    measures: one row per store and date. Repeated keys are counted while they
+    are grouped, so no key reaches a task as more than one row per partition."""
+    measures = [c for c in features.columns if c not in ("store_id", "week_date")]
+    typed = features.withColumn("date", parse_day_first("week_date")).where(F.col("date").isNotNull())
+    rows = typed.groupBy("store_id", "date").agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*measures)).alias("_row"))
+    return rows.where(F.col("_n") == 1).select("store_id", "date", "_row.*")
+
+
 def stores_conformed(stores: DataFrame) -> DataFrame:
     """One row per store: types trimmed and upper-cased (empty is NULL), NULL
     with type_conflict true when the store's types disagree, the greatest
@@ -154,6 +164,11 @@ def latest_version(sales: DataFrame) -> DataFrame:
     return latest_version_of(versioned_sales(sales))
 
 
+def current_amounts(sales: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_version` that hold an amount: not NULL, not NaN."""
+    return latest_version(sales).where(is_present_amount("weekly_sales"))
+
+
 def restatements(sales: DataFrame) -> DataFrame:
     """Store-department-weeks sent with two or more distinct amounts (NULL
     and NaN each count as a value), with row and version counts and the first

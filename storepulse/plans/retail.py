@@ -323,7 +323,7 @@ DAY_FIRST_SQL = (
 )
 
 
-def _day_first_sql(c: str) -> str:
+def day_first_sql(c: str) -> str:
     return DAY_FIRST_SQL.format(c=c)
 
 
@@ -335,10 +335,10 @@ def _sum_cents_sql(c: str) -> str:
 
 
 TYPED_INPUTS_SQL = f"""
-f AS (SELECT store_id, {_day_first_sql('week_date')} AS date, temperature, fuel_price,
+f AS (SELECT store_id, {day_first_sql('week_date')} AS date, temperature, fuel_price,
              markdown1, markdown2, markdown3, markdown4, markdown5, cpi, unemployment, is_holiday
       FROM store_weekly_features),
-s AS (SELECT store_id, dept, {_day_first_sql('week_date')} AS date, weekly_sales, is_holiday, loaded_at
+s AS (SELECT store_id, dept, {day_first_sql('week_date')} AS date, weekly_sales, is_holiday, loaded_at
       FROM dept_weekly_sales)"""
 
 FEATURES_SALES_SQL = f"""
@@ -487,32 +487,32 @@ WHERE store_id IS NOT NULL
 GROUP BY store_id"""
 
 FEATURES_PROFILE_BY_STORE_SQL = f"""
-SELECT store_id, COUNT(*) AS n_weeks, COUNT({_day_first_sql('week_date')}) AS n_dated,
+SELECT store_id, COUNT(*) AS n_weeks, COUNT({day_first_sql('week_date')}) AS n_dated,
        AVG(temperature) AS mean_temperature, AVG(fuel_price) AS mean_fuel_price,
        count_if(markdown1 IS NOT NULL OR markdown2 IS NOT NULL OR markdown3 IS NOT NULL
                 OR markdown4 IS NOT NULL OR markdown5 IS NOT NULL) AS markdown_rows,
-       MIN({_day_first_sql('week_date')}) AS first_date, MAX({_day_first_sql('week_date')}) AS last_date
+       MIN({day_first_sql('week_date')}) AS first_date, MAX({day_first_sql('week_date')}) AS last_date
 FROM store_weekly_features GROUP BY store_id"""
 
 PARSE_DATE_SQL = f"""
-SELECT week_date, {_day_first_sql('week_date')} AS date FROM (SELECT DISTINCT week_date FROM dept_weekly_sales)"""
+SELECT week_date, {day_first_sql('week_date')} AS date FROM (SELECT DISTINCT week_date FROM dept_weekly_sales)"""
 
 DROP_INCOMPLETE_SQL = f"""
-SELECT store_id, {_day_first_sql('week_date')} AS date, weekly_sales FROM dept_weekly_sales
-WHERE store_id IS NOT NULL AND {_day_first_sql('week_date')} IS NOT NULL
+SELECT store_id, {day_first_sql('week_date')} AS date, weekly_sales FROM dept_weekly_sales
+WHERE store_id IS NOT NULL AND {day_first_sql('week_date')} IS NOT NULL
   AND weekly_sales IS NOT NULL AND NOT isnan(weekly_sales)"""
 
 SALES_QUARANTINE_SQL = f"""
-SELECT store_id, dept, week_date, {_day_first_sql('week_date')} AS date, weekly_sales, is_holiday, loaded_at,
+SELECT store_id, dept, week_date, {day_first_sql('week_date')} AS date, weekly_sales, is_holiday, loaded_at,
        CASE WHEN store_id IS NULL THEN 'store_missing'
             WHEN dept IS NULL THEN 'dept_missing'
-            WHEN {_day_first_sql('week_date')} IS NULL THEN 'bad_date'
+            WHEN {day_first_sql('week_date')} IS NULL THEN 'bad_date'
             WHEN weekly_sales IS NULL OR isnan(weekly_sales) THEN 'amount_missing'
             WHEN is_holiday IS NULL THEN 'holiday_missing' END AS reject_reason
 FROM dept_weekly_sales"""
 
 FEATURES_QUARANTINE_SQL = f"""
-WITH t AS (SELECT *, {_day_first_sql('week_date')} AS date FROM store_weekly_features),
+WITH t AS (SELECT *, {day_first_sql('week_date')} AS date FROM store_weekly_features),
 d AS (SELECT store_id, date FROM t WHERE date IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) > 1)
 SELECT t.store_id, t.date, temperature, fuel_price, cpi, unemployment, is_holiday,
        CASE WHEN t.date IS NULL THEN 'bad_date'
@@ -533,9 +533,9 @@ FROM n GROUP BY store_id"""
 SALES_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM dept_weekly_sales"
 
 _VERSIONED_SQL = f"""
-v AS (SELECT store_id, dept, {_day_first_sql('week_date')} AS date, weekly_sales, is_holiday, loaded_at
+v AS (SELECT store_id, dept, {day_first_sql('week_date')} AS date, weekly_sales, is_holiday, loaded_at
       FROM dept_weekly_sales
-      WHERE store_id IS NOT NULL AND dept IS NOT NULL AND {_day_first_sql('week_date')} IS NOT NULL)"""
+      WHERE store_id IS NOT NULL AND dept IS NOT NULL AND {day_first_sql('week_date')} IS NOT NULL)"""
 
 SALES_LATEST_VERSION_SQL = f"""
 WITH {_VERSIONED_SQL},
@@ -562,13 +562,13 @@ JOIN o lo ON g.store_id = lo.store_id AND g.dept = lo.dept AND g.date = lo.date
 WHERE n_amounts >= 2"""
 
 LATE_SALES_ROWS_SQL = f"""
-WITH t AS (SELECT *, {_day_first_sql('week_date')} AS date FROM dept_weekly_sales)
+WITH t AS (SELECT *, {day_first_sql('week_date')} AS date FROM dept_weekly_sales)
 SELECT store_id, dept, date, weekly_sales, loaded_at,
        CAST(CAST(timezone('UTC', loaded_at) AS DATE) - date AS INTEGER) AS days_late
 FROM t WHERE date IS NOT NULL AND timezone('UTC', loaded_at) > CAST(date AS TIMESTAMP) + INTERVAL 14 DAY"""
 
 MISSING_STORE_WEEKS_SQL = f"""
-WITH t AS (SELECT DISTINCT store_id, {_day_first_sql('week_date')} AS date FROM dept_weekly_sales),
+WITH t AS (SELECT DISTINCT store_id, {day_first_sql('week_date')} AS date FROM dept_weekly_sales),
 k AS (SELECT * FROM t WHERE store_id IS NOT NULL AND date IS NOT NULL),
 grid AS (SELECT store_id, CAST(unnest(generate_series(MIN(date), MAX(date), INTERVAL 7 DAY)) AS DATE) AS week
          FROM k GROUP BY store_id)
