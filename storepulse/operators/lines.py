@@ -125,3 +125,40 @@ def type_audit(lines: DataFrame) -> DataFrame:
                 )
             )
     return d.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+INTENDED_NAMES = {"int": "integer"}
+
+
+def _intended_type(column: Column) -> Column:
+    """The declared type of a column of any landed file, by its name."""
+    declared = {name: INTENDED_NAMES.get(t, t) for columns in KIND_COLUMNS.values() for name, t in columns}
+    names = F.create_map(*[F.lit(x) for pair in declared.items() for x in pair])
+    return F.coalesce(F.try_element_at(names, column), F.lit("double"))
+
+
+def inferred_types(lines: DataFrame) -> DataFrame:
+    """Per file and column the narrowest type that every field fits, beside the
+    declared one: file_name, column_name, inferred_type, intended_type, matches.
+
+    A file's first line names its columns; the fields of its other lines bind to
+    them by position. Each field says which types it fits, and one aggregation
+    keeps what all fields have in common, so files of any size and lines in any
+    order give the same answer. ``NA`` is text, as it is to a reader without a
+    null token.
+    """
+    is_header = F.col("line_no") == 1
+    text = F.regexp_replace("line", "\r+$", "")
+    text = F.when(is_header, F.regexp_replace(text, "^﻿", "")).otherwise(text)
+    fields = lines.select("file_name", is_header.alias("is_header"), F.posexplode(F.split(text, ",", -1)).alias("at", "field"))
+    is_value = ~F.col("is_header") & (F.col("field") != "")
+
+    def all_fit(type_name: str) -> Column:
+        return F.coalesce(F.bool_and(F.when(is_value, F.coalesce(parses_as(F.col("field"), type_name), F.lit(False)))), F.lit(False))
+
+    columns = fields.groupBy("file_name", "at").agg(
+        F.max(F.when(F.col("is_header"), F.col("field"))).alias("column_name"),
+        F.when(all_fit("int"), "integer").when(all_fit("double"), "double").when(all_fit("boolean"), "boolean").otherwise("string").alias("inferred_type"),
+    )
+    named = columns.where(F.col("column_name").isNotNull()).withColumn("intended_type", _intended_type(F.col("column_name")))
+    return named.select("file_name", "column_name", "inferred_type", "intended_type", (F.col("inferred_type") == F.col("intended_type")).alias("matches"))

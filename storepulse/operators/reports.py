@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.dates import parse_day_first
 from storepulse.functions.money import mean_cents, sum_cents
+from storepulse.operators.rfm import EXACT
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -247,3 +248,21 @@ def holiday_lift(week_sales: DataFrame, store_types: DataFrame) -> DataFrame:
     )
     lift = F.when(F.col("other_mean") != 0, F.col("holiday_mean") / F.col("other_mean") - F.lit(1.0))
     return g.select("store_type", "holiday_weeks", "holiday_mean", "other_weeks", "other_mean", lift.alias("lift"))
+
+
+def comparable_growth(act: DataFrame, types: DataFrame, days: int = 364) -> DataFrame:
+    """Growth per date and store type over the stores that traded both then and
+    ``days`` earlier, so that openings and closures don't count as growth.
+
+    ``act`` is exact store activity, ``types`` has one store_type per store_id.
+    Stores without a type form a group of their own.
+    """
+    earlier = act.select("store_id", F.date_add("date", days).alias("date"), F.col(EXACT).alias("_earlier"))
+    both = act.join(earlier, ["store_id", "date"]).join(types, "store_id", "left")
+    sums = both.groupBy("date", "store_type").agg(
+        F.count(F.lit(1)).alias("n_stores"),
+        F.sum(EXACT).cast("double").alias("sales"),
+        F.sum("_earlier").cast("double").alias("sales_year_ago"),
+    )
+    growth = F.when(F.col("sales_year_ago") != 0, F.col("sales") / F.col("sales_year_ago") - 1)
+    return sums.withColumn("growth", growth)

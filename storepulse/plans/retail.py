@@ -591,7 +591,7 @@ SELECT {keys}, CAST((SELECT MAX({date}) FROM activity) - last_date AS INTEGER) A
 FROM per"""
 
 
-def _rfm_sql(activity_cte: str, keys: str, date: str, names: tuple[str, str, str]) -> str:
+def rfm_sql(activity_cte: str, keys: str, date: str, names: tuple[str, str, str]) -> str:
     r, f, m = names
     return activity_cte + "," + _ACTIVITY_RFM_SQL.format(keys=keys, date=date, r=r, f=f, m=m)
 
@@ -616,7 +616,7 @@ SELECT store_id, date, CAST(amount AS DOUBLE) AS weekly_sales,
        CAST((SELECT MAX(date) FROM activity) - MAX(date) OVER (PARTITION BY store_id) AS INTEGER) AS recency
 FROM activity"""
 
-RFM_STORES_SQL = _rfm_sql(WIDE_ACTIVITY_SQL, "store_id", "date", ("recency", "frequency", "monetary"))
+RFM_STORES_SQL = rfm_sql(WIDE_ACTIVITY_SQL, "store_id", "date", ("recency", "frequency", "monetary"))
 
 RFM_RECENCY_SQL = f"SELECT store_id, recency FROM ({RFM_STORES_SQL})"
 RFM_FREQUENCY_SQL = f"SELECT store_id, frequency FROM ({RFM_STORES_SQL})"
@@ -631,9 +631,9 @@ WITH activity AS (
     AND o_totalprice IS NOT NULL AND NOT isnan(o_totalprice)
   GROUP BY 1, 2)"""
 
-RFM_CUSTOMERS_SQL = _rfm_sql(CUSTOMER_ACTIVITY_SQL, "o_custkey", "d", ("Recency", "Frequency", "Monetary"))
+RFM_CUSTOMERS_SQL = rfm_sql(CUSTOMER_ACTIVITY_SQL, "o_custkey", "d", ("Recency", "Frequency", "Monetary"))
 
-RFM_STORE_DEPT_SQL = _rfm_sql(
+RFM_STORE_DEPT_SQL = rfm_sql(
     f"""
 WITH {TYPED_INPUTS_SQL},
 activity AS (
@@ -656,7 +656,7 @@ activity AS (
   FROM r WHERE rn = 1 AND weekly_sales IS NOT NULL AND NOT isnan(weekly_sales)
   GROUP BY 1, 2)"""
 
-RFM_CURRENT_STORES_SQL = _rfm_sql(CURRENT_ACTIVITY_SQL, "store_id", "date", ("recency", "frequency", "monetary"))
+RFM_CURRENT_STORES_SQL = rfm_sql(CURRENT_ACTIVITY_SQL, "store_id", "date", ("recency", "frequency", "monetary"))
 
 _SCORES_SQL = """
 WITH t AS ({table}),
@@ -671,13 +671,15 @@ SELECT {key}{keep}
          AS rfm_code
 FROM t"""
 
-RFM_QUINTILE_SCORES_SQL = _SCORES_SQL.format(
-    table=RFM_STORES_SQL, key="store_id", keep=", recency, frequency, monetary,", r="recency", f="frequency",
-    m="monetary",
-)
-RFM_CUSTOMER_SCORES_SQL = _SCORES_SQL.format(
-    table=RFM_CUSTOMERS_SQL, key="o_custkey", keep=",", r="Recency", f="Frequency", m="Monetary"
-)
+
+def scores_sql(table: str, key: str, names: tuple[str, str, str], keep: str = "") -> str:
+    """Rank scores over the RFM table that the SQL ``table`` returns."""
+    r, f, m = names
+    return _SCORES_SQL.format(table=table, key=key, keep=f", {keep}," if keep else ",", r=r, f=f, m=m)
+
+
+RFM_QUINTILE_SCORES_SQL = scores_sql(RFM_STORES_SQL, "store_id", ("recency", "frequency", "monetary"), "recency, frequency, monetary")
+RFM_CUSTOMER_SCORES_SQL = scores_sql(RFM_CUSTOMERS_SQL, "o_custkey", ("Recency", "Frequency", "Monetary"))
 
 RFM_MONTHLY_SNAPSHOTS_SQL = CURRENT_ACTIVITY_SQL + """,
 months AS (
