@@ -77,11 +77,11 @@ def _kind_checks(kind: str) -> tuple[int, Column]:
     return len(cols), reduce(lambda a, b: a | b, bad)
 
 
-def line_quarantine(lines: DataFrame) -> DataFrame:
-    """One row per data line that cannot be loaded cleanly, with the reason:
-    'blank' (empty line), 'field_count' (comma-split field count differs from
-    the declared schema) or 'bad_value' (a field other than NA that does not
-    parse as its declared type)."""
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its ``fields`` and the ``reason`` why it cannot be
+    loaded cleanly, NULL if it can: 'blank' (empty line), 'field_count'
+    (comma-split field count differs from the declared schema) or 'bad_value' (a
+    field other than NA that does not parse as its declared type)."""
     d = data_lines(lines).withColumn("fields", F.split(F.col("text"), ",", -1))
     reason: Column = F.lit(None).cast("string")
     for kind in ("stores", "features", "sales"):
@@ -92,7 +92,30 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
             .when(F.size("fields") != width, F.lit("field_count"))
             .when(bad, F.lit("bad_value")),
         ).otherwise(reason)
-    return d.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return d.withColumn("reason", reason)
+
+
+def line_quarantine(lines: DataFrame) -> DataFrame:
+    """One row per data line that cannot be loaded cleanly, with the reason; see
+    :func:`judged_lines`."""
+    return judged_lines(lines).select("file_name", "line_no", "reason").where(F.col("reason").isNotNull())
+
+
+def _parsed(field: Column, type_name: str) -> Column:
+    if type_name == "date":
+        return parse_day_first(field)
+    return field if type_name == "string" else field.try_cast(type_name)
+
+
+def typed_rows(judged: DataFrame, kind: str) -> DataFrame:
+    """The clean lines of one kind of file under its declared columns, with their
+    file_name and line_no. NA and empty text are NULL."""
+    clean = judged.where((F.col("kind") == kind) & F.col("reason").isNull())
+    columns = [
+        F.when(~_field(i).isin(NULL_TOKEN, ""), _parsed(_field(i), type_name)).alias(name)
+        for i, (name, type_name) in enumerate(KIND_COLUMNS[kind])
+    ]
+    return clean.select("file_name", "line_no", *columns)
 
 
 def type_audit(lines: DataFrame) -> DataFrame:

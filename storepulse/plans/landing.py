@@ -228,3 +228,13 @@ TYPE_AUDIT_SQL = f"WITH {_DATA_LINES_SQL}\n" + "\nUNION ALL\n".join(
     for k, cols in _kind_columns_sql().items()
     for i, (name, t) in enumerate(cols)
 )
+
+LANDING_LOAD_SQL = f"""
+WITH bad AS ({CSV_LINE_QUARANTINE_SQL}),
+l AS (SELECT file_name, line_no, {_KIND_SQL} AS kind, string_split(regexp_replace(line, '\\r$', ''), ',') AS fields FROM landed_csv_lines),
+j AS (SELECT l.*, bad.reason, CASE WHEN kind = 'sales' AND line_no > 1 AND reason IS NULL THEN TRY_CAST(fields[4] AS DOUBLE) END AS amount
+      FROM l LEFT JOIN bad USING (file_name, line_no))
+SELECT file_name, kind AS file_kind, count_if(line_no > 1) AS n_lines, count_if(line_no > 1 AND reason IS NULL) AS n_loaded,
+       count_if(reason IS NOT NULL) AS n_quarantined,
+       CAST(ROUND(SUM(CAST(CASE WHEN NOT isnan(amount) THEN amount END AS DECIMAL(28, 6))), 2) AS DOUBLE) AS sales_total
+FROM j GROUP BY file_name, kind"""
