@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.dates import parse_day_first
-from storepulse.sources.landed import FEATURES_COLUMNS, NULL_TOKEN, SALES_COLUMNS, STORES_COLUMNS
+from storepulse.functions.fields import parses_as
+from storepulse.sources.landed import FEATURES_COLUMNS, NULL_TOKEN, SALES_COLUMNS, STORES_COLUMNS, typed_fields
 
 KIND_COLUMNS = {
     "stores": STORES_COLUMNS,
@@ -22,9 +22,6 @@ KIND_COLUMNS = {
     "sales": SALES_COLUMNS,
 }
 
-INT_SHAPE = r"^[+-]?[0-9]+$"
-DOUBLE_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 
 def file_kind(file_name: Column) -> Column:
     """'stores', 'features' or 'sales' from a landed file's name; NULL for
@@ -37,21 +34,6 @@ def file_kind(file_name: Column) -> Column:
     )
 
 
-def parses_as(field: Column, type_name: str) -> Column:
-    """True when a present field parses as ``type_name`` the way the CSV
-    readers parse it: integers within 32 bits, plain decimal or NaN doubles,
-    TRUE/FALSE in any case, strict day-first dates; text always parses."""
-    if type_name == "int":
-        return field.rlike(INT_SHAPE) & field.try_cast("int").isNotNull()
-    if type_name == "double":
-        return field.rlike(DOUBLE_SHAPE) | (field == F.lit("NaN"))
-    if type_name == "boolean":
-        return F.lower(field).isin("true", "false")
-    if type_name == "date":
-        return parse_day_first(field).isNotNull()
-    return F.lit(True)
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of the known kinds: all but line 1 of each file, with the
     trailing carriage return removed and the file kind attached."""
@@ -77,21 +59,22 @@ def _kind_checks(kind: str) -> tuple[int, Column]:
     return len(cols), reduce(lambda a, b: a | b, bad)
 
 
+def damage(kind: str) -> Column:
+    """Why a line with columns ``text`` and ``fields`` cannot be loaded cleanly as
+    ``kind``, NULL if it can: 'blank' (empty line), 'field_count' (comma-split
+    field count differs from the declared schema) or 'bad_value' (a field other
+    than NA that does not parse as its declared type)."""
+    width, bad = _kind_checks(kind)
+    return F.when(F.col("text") == "", F.lit("blank")).when(F.size("fields") != width, F.lit("field_count")).when(bad, F.lit("bad_value"))
+
+
 def judged_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its ``fields`` and the ``reason`` why it cannot be
-    loaded cleanly, NULL if it can: 'blank' (empty line), 'field_count'
-    (comma-split field count differs from the declared schema) or 'bad_value' (a
-    field other than NA that does not parse as its declared type)."""
+    loaded cleanly (see :func:`damage`), NULL if it can."""
     d = data_lines(lines).withColumn("fields", F.split(F.col("text"), ",", -1))
     reason: Column = F.lit(None).cast("string")
-    for kind in ("stores", "features", "sales"):
-        width, bad = _kind_checks(kind)
-        reason = F.when(
-            F.col("kind") == kind,
-            F.when(F.col("text") == "", F.lit("blank"))
-            .when(F.size("fields") != width, F.lit("field_count"))
-            .when(bad, F.lit("bad_value")),
-        ).otherwise(reason)
+    for kind in KIND_COLUMNS:
+        reason = F.when(F.col("kind") == kind, damage(kind)).otherwise(reason)
     return d.withColumn("reason", reason)
 
 
@@ -101,21 +84,11 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
     return judged_lines(lines).select("file_name", "line_no", "reason").where(F.col("reason").isNotNull())
 
 
-def _parsed(field: Column, type_name: str) -> Column:
-    if type_name == "date":
-        return parse_day_first(field)
-    return field if type_name == "string" else field.try_cast(type_name)
-
-
 def typed_rows(judged: DataFrame, kind: str) -> DataFrame:
     """The clean lines of one kind of file under its declared columns, with their
     file_name and line_no. NA and empty text are NULL."""
     clean = judged.where((F.col("kind") == kind) & F.col("reason").isNull())
-    columns = [
-        F.when(~_field(i).isin(NULL_TOKEN, ""), _parsed(_field(i), type_name)).alias(name)
-        for i, (name, type_name) in enumerate(KIND_COLUMNS[kind])
-    ]
-    return clean.select("file_name", "line_no", *columns)
+    return clean.select("file_name", "line_no", *typed_fields(F.col("fields"), KIND_COLUMNS[kind]))
 
 
 def type_audit(lines: DataFrame) -> DataFrame:

@@ -156,8 +156,9 @@ def wide_store_activity(features: DataFrame, sales: DataFrame, stores: DataFrame
 
     Sales are first reduced to one exact sum per (store_id, date, is_holiday)
     before anything is shuffled to a join, so a hot store or a flood of
-    repeated rows never reaches a join task as individual rows. The joins then
-    run on key counts, and the store-list counts are broadcast when small.
+    repeated rows never reaches a join task as individual rows. Both full outer
+    joins then run on summed rows and key counts. Rows without sales take part
+    but carry no activity; knowing that, the optimizer may skip them.
     """
     keys = ["store_id", "date", "is_holiday"]
     complete = sales.where(
@@ -173,8 +174,9 @@ def wide_store_activity(features: DataFrame, sales: DataFrame, stores: DataFrame
         stores.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(F.count(F.lit(1)).alias("_ns"))
     )
     weighted = (
-        sums.join(feature_matches, keys, "left")
-        .join(store_matches, "store_id", "left")
+        sums.join(feature_matches, keys, "full")
+        .join(store_matches, "store_id", "full")
+        .where(F.col("_amount").isNotNull())
         .select(
             "store_id",
             "date",

@@ -6,19 +6,22 @@ IsHoliday) and ``sales_data_set_NNN.csv`` (Store, Dept, Date, Weekly_Sales,
 IsHoliday). Each file has a header line; missing values are written ``NA``,
 booleans ``TRUE``/``FALSE`` and dates day first.
 
-The readers use Spark's CSV source with a declared schema bound by position,
-so files are split and parsed in parallel and a damaged field becomes NULL
-without dropping its row. Dates are read as text and parsed with the same
-strict day-first rule as every other job.
+The declared readers take lines from Spark's CSV source, which splits large
+files and skips each file's header, and cut them at every separator. Fields bind
+to the declared columns by position and are parsed by the rules of
+:mod:`storepulse.functions.fields`: a damaged field becomes NULL without
+dropping its row. Streams read landed files the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storepulse.functions.dates import parse_day_first
+from storepulse.functions.fields import parse_field
 
 NULL_TOKEN = "NA"
 
@@ -57,19 +60,8 @@ KINDS = {
     "sales": (SALES_FILES, SALES_COLUMNS),
 }
 
-_SPARK_TYPES = {
-    "int": T.IntegerType(),
-    "string": T.StringType(),
-    "double": T.DoubleType(),
-    "boolean": T.BooleanType(),
-    # Dates are read as text and parsed afterwards with the strict rule.
-    "date": T.StringType(),
-}
-
-
-def read_schema(columns: list[tuple[str, str]]) -> T.StructType:
-    """The schema the CSV reader binds by position (dates as text)."""
-    return T.StructType([T.StructField(n, _SPARK_TYPES[t], True) for n, t in columns])
+# No landed file holds this character, so a line read with it as separator is one field.
+WHOLE_LINE = "\u0001"
 
 
 def _reader(spark: SparkSession, pattern: str, header: bool = True, sep: str = ","):
@@ -82,6 +74,11 @@ def _reader(spark: SparkSession, pattern: str, header: bool = True, sep: str = "
     )
 
 
+def typed_fields(fields: Column, columns: list[tuple[str, str]], null_value: str | None = NULL_TOKEN) -> list[Column]:
+    """The declared ``columns`` of a line cut into ``fields``."""
+    return [parse_field(F.get(fields, F.lit(i)), type_name, null_value).alias(name) for i, (name, type_name) in enumerate(columns)]
+
+
 def read_csv_declared(
     spark: SparkSession,
     path: str,
@@ -99,14 +96,9 @@ def read_csv_declared(
     parse as its type is NULL and the row is kept. Date columns are parsed
     day first (``dd/MM/yyyy``), NULL otherwise.
     """
-    reader = _reader(spark, pattern, header, sep).option("mode", "PERMISSIVE").option("enforceSchema", "true")
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    df = reader.schema(read_schema(columns)).csv(path)
-    dates = [n for n, t in columns if t == "date"]
-    if dates:
-        df = df.withColumns({n: parse_day_first(F.col(n)) for n in dates})
-    return df
+    lines = _reader(spark, pattern, header, WHOLE_LINE).schema("line string").csv(path)
+    fields = F.split("line", re.escape(sep), -1)
+    return lines.select(*typed_fields(fields, columns, null_value))
 
 
 def read_csv_inferred(

@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from storepulse.functions.dates import midnight_utc, parse_day_first
 from storepulse.functions.money import CENTS, is_nan, is_present_amount, to_exact
 from storepulse.operators import rfm as rfm_ops
-from storepulse.sources.landed import NULL_TOKEN, SALES_COLUMNS, SALES_FILES, read_schema
+from storepulse.operators.lines import damage
+from storepulse.sources.landed import SALES_COLUMNS, SALES_FILES, WHOLE_LINE, typed_fields
 from storepulse.sources.parquet import write_parquet
 from storepulse.storage import read_if_written
 
@@ -263,11 +264,6 @@ def start_weekly_type_totals(
     return _start(writer, available_now)
 
 
-LANDED_SALES_SCHEMA = T.StructType(
-    [*read_schema(SALES_COLUMNS).fields, T.StructField("_corrupt_record", T.StringType())]
-)
-
-
 class LandingBatchWriter:
     """foreachBatch sink of the CSV landing stream: loaded rows to
     ``<table>/batch=<id>``, damaged lines to ``<quarantine>/batch=<id>``.
@@ -278,28 +274,11 @@ class LandingBatchWriter:
         self.quarantine = quarantine.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Both outputs read the cached, unpruned rows, so the corrupt-record
-        # column is filled for every damaged line.
-        batch = batch.persist()
-        raw_date = F.col("Date")
-        # Dates are read as text, so a bad date is found here, not by the parser.
-        bad_date = raw_date.isNotNull() & parse_day_first(raw_date).isNull()
-        fields = F.split(F.regexp_replace("_corrupt_record", "\r$", ""), ",", -1)
-        reason = (
-            F.when(F.col("_corrupt_record").isNotNull() & (F.size(fields) != len(SALES_COLUMNS)), F.lit("field_count"))
-            .when(F.col("_corrupt_record").isNotNull() | bad_date, F.lit("bad_value"))
-        )
-        line = F.coalesce(
-            F.col("_corrupt_record"),
-            F.concat_ws(",", *[F.coalesce(F.col(n).cast("string"), F.lit(NULL_TOKEN)) for n, _ in SALES_COLUMNS]),
-        )
-        damaged = batch.where(reason.isNotNull()).select("file_name", line.alias("line"), reason.alias("reason"))
-        rows = batch.withColumn("Date", parse_day_first("Date"))
-        rows.select(*[n for n, _ in SALES_COLUMNS], "file_name").write.mode("overwrite").parquet(
-            f"{self.table}/batch={batch_id}"
-        )
+        text = F.regexp_replace("line", "\r$", "")
+        judged = batch.select("file_name", "line", text.alias("text"), F.split(text, ",", -1).alias("fields")).withColumn("reason", damage("sales"))
+        judged.select(*typed_fields(F.col("fields"), SALES_COLUMNS), "file_name").write.mode("overwrite").parquet(f"{self.table}/batch={batch_id}")
+        damaged = judged.where("reason is not null").select("file_name", "line", "reason")
         damaged.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-        batch.unpersist()
 
 
 def start_csv_landing(
@@ -308,24 +287,16 @@ def start_csv_landing(
     table: str,
     quarantine: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Watch ``landing`` for sales CSV files and load each exactly once with
-    the declared schema (header skipped, fields by position, NA, empty or
-    unparsable fields NULL, dates day first). Lines with a wrong field count
-    or a bad value also go to the quarantine table."""
-    stream = (
-        spark.readStream.schema(LANDED_SALES_SCHEMA)
-        .option("header", "true")
-        .option("nullValue", NULL_TOKEN)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("pathGlobFilter", SALES_FILES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(landing)
-        .withColumn("file_name", F.col("_metadata.file_path"))
-    )
+    """Watch ``landing`` for sales CSV files and load each exactly once, to the
+    same rows as :func:`storepulse.sources.landed.load_sales`. Lines with a wrong
+    field count or a bad value also go, as they are, to the quarantine table."""
+    reader = spark.readStream.schema("line string").options(header="true", sep=WHOLE_LINE, quote="", pathGlobFilter=SALES_FILES)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.csv(landing).withColumn("file_name", F.col("_metadata.file_path"))
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         LandingBatchWriter(table, quarantine)
     )

@@ -7,6 +7,7 @@ import pytest
 
 from storepulse.plans import landing
 from storepulse.sources import landed
+from storepulse.streaming import sales
 from tests.compare import assert_matches_sql
 
 
@@ -78,3 +79,17 @@ def test_inference_across_files_with_and_without_byte_order_mark(spark, tmp_path
     stores = landed.load_stores(spark, str(tmp_path / "landing"))
     assert stores.dtypes == [("Store", "int"), ("Type", "string"), ("Size", "int")]
     assert sorted(tuple(r) for r in stores.collect()) == [(1, "A", 100), (2, "B", 200), (3, "c ", 300)]
+
+
+def test_batch_and_stream_read_the_same_rows_and_keep_damaged_lines_as_they_are(spark, tmp_path):
+    # Made-up damage: a number with a type suffix, a quoted date, a short line, an extra field.
+    bad = ["1,1,05/01/2019,5.0d,FALSE", '1,1,"05/01/2019",99.00,FALSE', "7,2", "4,1,14/01/2022,1.50,TRUE,"]
+    good = ["2,1,05/01/2019,2.,true", "3,NA,05/01/2019,NaN,FALSE", "+4,1,NA,1e3,False"]
+    _write(tmp_path, "sales_data_set_001.csv", "\r\n".join(["Store,Dept,Date,Weekly_Sales,IsHoliday", *bad, "", *good]) + "\r\n")
+    folder, table, quarantine = (str(tmp_path / n) for n in ("landing", "table", "quarantine"))
+    rows = sorted(map(str, landed.load_sales(spark, folder).collect()))
+    assert len(rows) == 7
+    assert sum("Weekly_Sales=None" in r for r in rows) == 2 and sum("Date=None" in r for r in rows) == 3
+    sales.start_csv_landing(spark, f"{folder}/b1", table, quarantine, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(map(str, sales.read_landed_table(spark, table).collect())) == rows
+    assert {r.line: r.reason for r in sales.read_quarantine(spark, quarantine).collect()} == dict(zip(bad, ["bad_value", "bad_value", "field_count", "field_count"]))
