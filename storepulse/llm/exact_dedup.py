@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.shared import hash_filter, in_filter, lower_ascii
+from storepulse.llm.shared import free_name, hash_filter, in_filter, lower_ascii
 
 ADDED = ("keep_id", "group_size", "kept")
 
@@ -38,14 +38,15 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 64) -> DataFrame:
     same_start = in_filter(_shared(docs.select(F.when(same_length, start).alias("key"))), start)
     # A text that is alone so far gets a key of its own, which also keeps such rows apart in the join.
     alone = F.concat(F.lit("alone-"), F.monotonically_increasing_id().cast("string"))
+    key = free_name(docs, "key")
     rest = [c for c in docs.columns if c.lower() not in {"text", *ADDED}]
-    keyed = docs.select(*rest, F.when(same_length & same_start, F.sha2(text, 256)).otherwise(alone).alias("_key"))
+    keyed = docs.select(*rest, F.when(same_length & same_start, F.sha2(text, 256)).otherwise(alone).alias(key))
     groups = (
-        keyed.where(~F.col("_key").startswith("alone-"))
-        .groupBy("_key")
+        keyed.where(~F.col(key).startswith("alone-"))
+        .groupBy(key)
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
-    return keyed.join(groups, "_key", "left").select(
+    return keyed.join(groups, key, "left").select(
         *rest,
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

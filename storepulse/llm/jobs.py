@@ -56,10 +56,10 @@ def held_out() -> Column:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic; above 0.5 it is predicted to be."""
+    """Each document's probability of being toxic; from 0.5 on it is predicted to be."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

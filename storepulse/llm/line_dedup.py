@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.shared import cut_lineage, hash_filter, hash_levels, in_filter, level_of, one_bit
+from storepulse.llm.shared import cut_lineage, free_name, hash_filter, hash_levels, in_filter, level_of, one_bit
 from storepulse.operators.joins import keys_present
 
 TEXT_KEY = ["hash", "check"]
@@ -151,7 +151,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with those lines taken out of their texts. Every document
     stays, one without any other line with an empty text; null texts and other
     columns stay as they are."""
-    removed = repeated_lines(docs, similarity).withColumnsRenamed({"doc_id": "_id", "removed": "_removed"})
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(removed, docs["doc_id"] == removed["_id"], "left").withColumn("text", text).select(docs.columns)
+    owner, gone = free_name(docs, "owner"), free_name(docs, "gone")
+    removed = repeated_lines(docs, similarity).withColumnsRenamed({"doc_id": owner, "removed": gone})
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return docs.join(removed, docs["doc_id"] == removed[owner], "left").withColumn("text", text).select(docs.columns)

@@ -46,14 +46,15 @@ def _card(text: str) -> bool:
 # For each anchor: the kind, the characters its run may hold, the form within the run, the check.
 ASCII = "A-Za-z0-9"
 PARSERS: dict[str, tuple[tuple[str, re.Pattern, re.Pattern, Callable[[str], bool]], ...]] = {
-    "@": ((EMAIL, re.compile(rf"[{ASCII}._%+@-]"), re.compile(rf"[{ASCII}._%+-]+@[{ASCII}-]+(?:\.[{ASCII}-]+)+"), lambda m: True),),
     "+": ((PHONE, re.compile(r"[+0-9 ().-]"), re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda m: 9 <= len(_digits(m)) <= 15),),
     "0": (
-        (IP, re.compile(r"[0-9.]"), re.compile(r"[0-9]+(?:\.[0-9]+){3}"), lambda m: all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m.split("."))),
+        (IP, re.compile(r"[0-9.]"), re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), lambda m: all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m.split("."))),
         (CARD, re.compile(r"[0-9 -]"), re.compile(r"[0-9](?:[ -]?[0-9])+"), _card),
     ),
 }
 NOT_IN_RUN = {kind: re.compile(f"[^{run.pattern[1:]}") for parsers in PARSERS.values() for kind, run, _, _ in parsers}
+LOCAL_PART = re.compile(rf"[{ASCII}._%+-]")
+DOMAIN = re.compile(rf"[{ASCII}-]+(?:\.[{ASCII}-]+)+")
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/@:]+")
 IDENTIFIER = re.compile(rf"[ \t:#=.]{{0,4}}([A-Za-z]{{0,2}}[0-9](?:[ -]?[{ASCII}]){{5,33}})(?![{ASCII}])")
 
@@ -77,7 +78,14 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> Iterator[tuple[st
     """Kind, start and end of each find. Finds of a kind never overlap."""
     done = dict.fromkeys(KINDS, 0)  # up to where each kind has been parsed
     for at, (anchor, size) in automaton.iter(text):
-        if anchor == "scheme":
+        if anchor == "@":
+            start, m = at, DOMAIN.match(text, at + 1)
+            while start > done[EMAIL] and LOCAL_PART.match(text, start - 1):
+                start -= 1
+            if m and start < at:
+                done[EMAIL] = m.end()
+                yield EMAIL, start, m.end()
+        elif anchor == "scheme":
             m = LOGIN.match(text, at + 1)
             if m and m.start() >= done[URL_LOGIN]:
                 done[URL_LOGIN] = m.end()

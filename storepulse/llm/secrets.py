@@ -11,10 +11,13 @@ suppresses them.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.shared import free_name
+
 ASSIGN, ACCESS, HEX = "assign", "access", "hex"
 RANDOM_HEX, RANDOM_TEXT, RANDOM_LOWER, RANDOM_UPPER = "random_hex", "random_text", "random_lower", "random_upper"
 KINDS = (ASSIGN, ACCESS, HEX, RANDOM_HEX, RANDOM_TEXT, RANDOM_LOWER, RANDOM_UPPER)
@@ -31,6 +34,8 @@ CLASSES = {
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 CANDIDATE = r"(([A-Za-z0-9+/_-]{24,}={0,2}))"
 
+BLOCK, PIECE = 256, 128
+
 # Strings that look random but are no secrets: examples, placeholders, UUIDs, plain sequences.
 ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme",
@@ -39,13 +44,18 @@ ALLOWED = (
 )
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str, value_group: int = 1) -> Column:
     """Leftmost non-overlapping matches: an array of (start, end, value), in
     code points. ``value_group`` counts the pattern's own groups."""
     # Each find starts where the last ended and takes the gap along, whose length places the match.
     whole = F.lit(rf"(?s)\G(.*?)({pattern})")
     parts = F.arrays_zip(*[F.regexp_extract_all(text, whole, F.lit(g)).alias(n) for n, g in (("gap", 1), ("found", 2), ("value", 2 + value_group))])
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+    no_spans = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def add(done: Column, part: Column) -> Column:
         start = done["end"] + F.length(part["gap"])
@@ -53,12 +63,30 @@ def matches(text: Column, pattern: str, value_group: int = 1) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(parts, nothing, add, lambda done: done["spans"])
+    # Each step copies what it has gathered so far, so spans are gathered by the block, and then the blocks.
+    def add_block(done: Column, block: Column) -> Column:
+        start = F.struct(done["end"].alias("end"), no_spans.alias("spans"))
+        return once(F.aggregate(block, start, add), lambda x: F.struct(x["end"].alias("end"), F.concat(done["blocks"], F.array(x["spans"])).alias("blocks")))
+
+    def gather(found: Column) -> Column:
+        first = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(first, lambda i: F.slice(found, i, F.lit(BLOCK)))
+        nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<array<struct<start:int,end:int,value:string>>>").alias("blocks"))
+        return F.aggregate(blocks, nothing, add_block, lambda done: F.flatten(done["blocks"]))
+
+    return once(parts, gather)
 
 
 def peak_entropy(value: Column, window: int) -> Column:
     """The largest Shannon entropy, in bits a character, of any ``window``
     characters in a row; 0 for shorter strings."""
+    # Finding a place in a string takes longer the further in it is, so long strings go in pieces.
+    starts = F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1)), F.lit(PIECE))
+    pieces = F.transform(starts, lambda i: F.substr(value, i, F.lit(PIECE + window - 1)))
+    return F.array_max(F.transform(pieces, lambda piece: _peak_entropy(piece, window)))
+
+
+def _peak_entropy(value: Column, window: int) -> Column:
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
 
     def count(within: Column, char: Column) -> Column:
@@ -102,6 +130,7 @@ def find_secrets(
     Null and empty texts have an empty array. Other columns and repeated rows
     pass through; a column named ``found`` is replaced.
     """
+    known_name, candidates_name = free_name(docs, "known"), free_name(docs, "candidates")
     text = F.coalesce(F.col("text"), F.lit(""))
     lower = F.lower(text)
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
@@ -128,12 +157,12 @@ def find_secrets(
             plain = F.lit(True)
             for pattern in allowed:
                 plain = plain & ~value.rlike(pattern)
-            inside = F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
+            inside = F.exists(known_name, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
             return shape & plain & ~inside & (peak_entropy(value, window) >= bits[kind])
 
-        return _spans(kind, F.filter("candidates", accept))
+        return _spans(kind, F.filter(candidates_name, accept))
 
-    rest = [c for c in docs.columns if c.lower() not in {"found", "known", "candidates"}]
+    rest = [c for c in docs.columns if c.lower() != "found"]
     candidates = where(text.rlike("[A-Za-z0-9+/_-]{24}"), CANDIDATE)
-    staged = docs.select(*rest, known.alias("known"), candidates.alias("candidates"))
-    return staged.select(*rest, F.sort_array(F.concat("known", *[random(kind) for kind in CLASSES])).alias("found"))
+    staged = docs.select(*rest, known.alias(known_name), candidates.alias(candidates_name))
+    return staged.select(*rest, F.sort_array(F.concat(known_name, *[random(kind) for kind in CLASSES])).alias("found"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.shared import id_sample
 
+NO_EVIDENCE = -0.01  # log odds
 WORD = re.compile(r"[^\W\d_]+|\d+")
 
 
@@ -82,13 +83,13 @@ def fit(texts: list[str | None], toxic: np.ndarray, settings: Settings = Setting
     """Train on whole texts and their 0/1 labels with full-batch Adam.
 
     Classes weigh alike whatever their shares. With one class, no text or no
-    n-gram that tells the classes apart, the model scores every document
-    exactly 0.5: undecided, which is no reason to call it toxic.
+    n-gram that tells the classes apart, the model scores every document just
+    below 0.5: without evidence no text is called toxic.
     """
     s, y = settings, np.asarray(toxic, "f8")
     buckets = 1 << s.log2_buckets
     if len(y) == 0 or y.min() == y.max():
-        return ToxicityModel(s, np.zeros(buckets), 0.0)
+        return ToxicityModel(s, np.zeros(buckets), NO_EVIDENCE)
     vocabulary: dict[str, int] = {}
     doc, word, share = array("i"), array("i"), array("f")
     for i, text in enumerate(texts):
@@ -115,7 +116,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, settings: Settings = Setting
     surprise = np.abs(pairs[1] - chance) / np.sqrt(np.maximum(chance, 1e-9))
     chosen = np.flatnonzero((surprise >= s.min_surprise) & (np.maximum(*expected) >= s.min_ratio * np.minimum(*expected)))
     if len(chosen) == 0:
-        return ToxicityModel(s, np.zeros(buckets), 0.0)
+        return ToxicityModel(s, np.zeros(buckets), NO_EVIDENCE)
     row = np.full(buckets, len(chosen))
     row[chosen] = np.arange(len(chosen))
     gram = row[gram]  # the last row belongs to all others and stays at zero

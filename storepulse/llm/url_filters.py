@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.llm.shared import free_name
+
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """When each entry was active: list, pattern, verdict, valid_from, valid_to
@@ -46,11 +48,12 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     blocked. Repeated captures are judged once and all returned. Columns named
     like the three added ones are replaced.
     """
+    decision = free_name(captures, "decision")
     rest = [c for c in captures.columns if c.lower() not in {"blocked", "pattern", "list"}]
     looked_up = captures.select("url", "fetched_at").dropna().distinct().withColumn("pattern", F.explode(lookup_patterns(F.col("url"))))
     active = looked_up.join(validity_intervals(changes), "pattern").where("fetched_at >= valid_from and (valid_to is null or fetched_at < valid_to)")
     weight = F.struct(F.length("pattern").alias("n"), (F.col("verdict") == "block").alias("blocked"), F.col("pattern").alias("pattern"), F.col("list").alias("list"))
-    decided = active.groupBy("url", "fetched_at").agg(F.max(weight).alias("decision"))
+    decided = active.groupBy("url", "fetched_at").agg(F.max(weight).alias(decision))
     return captures.select(*rest).join(decided, ["url", "fetched_at"], "left").select(
-        *rest, F.coalesce("decision.blocked", F.lit(False)).alias("blocked"), "decision.pattern", "decision.list"
+        *rest, F.coalesce(f"{decision}.blocked", F.lit(False)).alias("blocked"), f"{decision}.pattern", f"{decision}.list"
     )

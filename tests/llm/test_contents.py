@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -52,9 +53,23 @@ def test_secrets_equal_patterns(spark):
         assert found[i] == [(k, a, b) for a, _, k, b in want], text
 
 
+def test_long_texts_take_time_in_proportion(spark):
+    # Made-up texts: a number, a word before an at-sign, an encoded file, and very many passwords.
+    n, one = 200_000, "password=abcdefgh1 "
+    texts = {1: "7" * n, 2: "a" * n + "@x", 3: "7." * n, 4: "ab1" * (n // 3) + "@b.example", 5: one * 50_000, 6: "Zq8vT3nLx0PbK7wRy2HdM5sGc1Jf" * (n // 28)}
+    start = time.monotonic()
+    personal = spans(personal_data.personal_data(docs_of(spark, texts)), ("email", "ip"))
+    found = spans(secrets.find_secrets(docs_of(spark, texts)), secrets.KINDS)
+    assert time.monotonic() - start < 60
+    assert [len(personal[i]) for i in texts] == [0, 0, n // 4, 1, 0, 0]
+    assert personal[4] == [("email", 0, n // 3 * 3 + 10)]
+    assert found[5] == [("assign", i * len(one), i * len(one) + len(one) - 1) for i in range(50_000)]
+    assert found[6] == [("random_text", 0, n // 28 * 28)]
+
+
 def test_entropy_of_sliding_windows(spark):
     rng = random.Random(7)
-    values = ["".join(rng.choices("abcdeé12", k=n)) for n in (1, 9, 10, 11, 40, 80)]
+    values = ["".join(rng.choices("abcdeé12", k=n)) for n in (1, 9, 10, 11, 40, 80, 1030, 2500)]
     found = spark.createDataFrame([(v,) for v in values], "v string").select(secrets.peak_entropy(F.col("v"), 10).alias("h")).collect()
     for v, r in zip(values, found):
         windows = [Counter(v[i : i + 10]) for i in range(len(v) - 9)]
@@ -94,7 +109,7 @@ def test_misspelt_words_keep_their_meaning():
     model = toxicity.fit(texts, np.array([0, 1] * 100))
     good, bad = model.scores(["it was wonderfull", "it was dreadfull"], {})
     assert good < 0.5 < bad
-    assert toxicity.fit([], np.array([])).scores([None], {}).tolist() == [0.5]
+    assert 0.49 < toxicity.fit([], np.array([])).scores([None], {})[0] < 0.5
 
 
 def test_reordered_passages_are_leaks(spark):
