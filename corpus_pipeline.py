@@ -15,10 +15,10 @@ from storepulse.llm.shared import cut_lineage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a model trained on the labels does not score above 0.5,
+    """Documents that a model trained on the labels scores below 0.5,
     so all of them if the labels teach it nothing."""
     model = jobs.toxicity_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("score <= 0.5").select(docs.columns)
+    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
