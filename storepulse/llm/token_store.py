@@ -82,8 +82,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
 
     A null text counts as empty and gets ``end_id`` alone; an empty table gives
     a store without files. Rows that repeat a doc_id are all written; rows
-    without a doc_id can't be looked up and raise an error.
+    without a doc_id can't be looked up and raise an error, as do ids that
+    ``id_bytes`` can't hold.
     """
+    if max(encoder(tokenizer_path).tokenizer.get_vocab_size() - 1, end_id) >= 1 << 8 * id_bytes:
+        raise ValueError(f"the tokenizer's ids need more than {id_bytes} bytes")
     docs = docs.select(F.assert_true(F.col("doc_id").isNotNull(), F.lit("a document without doc_id")).alias("ok"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     dictionary = train_dictionary(docs, tokenizer_path, id_bytes, sample_docs, dictionary_size)
     store, root = _open(folder)

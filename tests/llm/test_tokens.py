@@ -90,3 +90,9 @@ def test_best_fit_respects_every_capacity(rule):
 def test_packed_documents_fill_their_sequences(spark, data_root):
     packed = jobs.packed_sequences(spark, f"{data_root}/sf0.01").toPandas()
     assert packed.sequence_id.nunique() <= 1.01 * packed.length.sum() / 1024 + 1
+
+
+def test_ids_that_do_not_fit_are_an_error(spark, path):
+    for end_id, id_bytes in ((END, 1), (1 << 16, 2)):
+        with pytest.raises(ValueError):
+            token_store.write_tokens(docs_of(spark, ODD), new_folder(spark, "tokens"), path, end_id, id_bytes=id_bytes)
