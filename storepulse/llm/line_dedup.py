@@ -8,9 +8,9 @@ shared word and a 128-bit parity of the sets discard most pairs that do, and
 Jaccard similarity is computed for the rest.
 
 In a large group of near copies nearly every line resembles the group's first.
-So each line first meets the earliest line of each of its rarest words, and
-only lines still unmatched are then joined with all others. Everything is built
-from Spark's own functions.
+So each line first meets the earliest line of each of its rarest words, unless
+only a few lines have that word, and only lines still unmatched are then joined
+with all others. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -23,32 +23,34 @@ from pyspark.sql import functions as F
 from storepulse.llm.shared import cut_lineage, free_name, hash_filter, hash_levels, in_filter, level_of, one_bit
 from storepulse.operators.joins import keys_present
 
-TEXT_KEY = ["hash", "check"]
 PLACE = ["doc_id", "line_no"]
 OTHER_SPACE = "\t\r\v\f"
+FREQUENT = 16  # the level of words found 16 times: rarer ones pair few lines
 SLACK = 1e-9  # keeps ceil() from rounding up what is whole but for rounding errors
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that has words, with its place and the key of its text."""
+    """Every line that has words, with its place and a hash of its text."""
     text = F.lower("text")
     has_other_space = reduce(Column.__or__, [F.contains(text, F.lit(c)) for c in OTHER_SPACE])
     spaced = F.when(has_other_space, F.translate(text, OTHER_SPACE, " " * len(OTHER_SPACE))).otherwise(text)
     placed = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
-    return placed.where(F.trim("line") != "").select("*", F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"))
+    return placed.where(F.trim("line") != "").withColumn("hash", F.xxhash64("line"))
 
 
-def _distinct_texts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each text once, at its first place, and the places of all further lines
-    of those texts. Texts that occur once, nearly all, need no shuffle."""
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each line's text once, at its first place, and the places of all further
+    lines of those texts. Texts that occur once, nearly all, need no shuffle."""
+    lines = cut_lineage(_lines(docs), "lines", "zstd")
     repeated = hash_filter(lines.groupBy("hash").count().where("count > 1").select("hash"), 24)
-    marked = lines.withColumn("again", in_filter(repeated, F.col("hash"), 24))
-    keys = [F.when(F.col("again"), F.col(c)).alias(c) for c in TEXT_KEY]
-    placed = cut_lineage(marked.select(*PLACE, "line", "again", *keys), "lines")
-    again = placed.where("again")
-    first = cut_lineage(again.groupBy(*TEXT_KEY).agg(F.min(F.struct(*PLACE, "line")).alias("first")).select("first.*"), "first-lines")
-    once = placed.where(~F.col("again")).select(*PLACE, "line")
-    return once.unionByName(first), again.select(*PLACE).join(first.select(*PLACE), PLACE, "left_anti")
+    # Written, so that it isn't worked out again by every job that reads the lines.
+    repeated = cut_lineage(docs.sparkSession.range(1).select(repeated.alias("table")), "repeated-texts").scalar()
+    again = in_filter(repeated, F.col("hash"), 24)
+    copies = lines.where(again)
+    key = ["hash", F.crc32(F.col("line").cast("binary"))]
+    first = cut_lineage(copies.groupBy(*key).agg(F.min(F.struct(*PLACE, "line")).alias("first")).select("first.*"), "first-lines")
+    once = lines.where(~again).select(*PLACE, "line")
+    return once.unionByName(first), copies.select(*PLACE).join(first.select(*PLACE), PLACE, "left_anti")
 
 
 def _words(line: Column) -> Column:
@@ -59,13 +61,20 @@ def _needed_overlap(n: Column, m: Column, similarity: float) -> Column:
     return F.ceil((n + m) * (similarity / (1 + similarity)) - SLACK)
 
 
+def _level(word: str) -> Column:
+    """How frequent a word is, from the number that stands for it: 0 for once,
+    four more for twice as often."""
+    return F.shiftrightunsigned(word, 56)
+
+
 def _rare_words(lines: DataFrame, similarity: float) -> DataFrame:
     """A row for each word by which a line may find a similar one: its place
     ``at`` in the line's order, and the line's place, size and parity."""
     counts = hash_levels(lines.select(F.explode(F.split("line", " ")).alias("word")).select(F.xxhash64("word").alias("h")), 23)
 
     def by_rarity(h: Column) -> Column:
-        return F.shiftleft(level_of(F.col("counts"), h, 23), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+        level = F.shiftleft(level_of(F.col("counts"), h, 23), 56)
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(h, 8)), F.lit(0))  # never null, which sorts faster
 
     # Numbers are told apart faster than strings.
     hashes = F.array_remove(F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
@@ -77,7 +86,7 @@ def _rare_words(lines: DataFrame, similarity: float) -> DataFrame:
     sized = ordered.select("*", F.size("words").alias("n"), parity(0).alias("parity0"), parity(1).alias("parity1"))
     prefix = F.slice("words", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - SLACK).cast("int") + 1)
     rows = sized.select(*PLACE, "n", "parity0", "parity1", F.posexplode(prefix).alias("at", "word"))
-    return rows.where(F.shiftrightunsigned("word", 56) > 0)  # a word of one line only finds nothing
+    return rows.where(_level("word") > 0)  # a word of one line only finds nothing
 
 
 def _may_match(a: str, b: str, similarity: float) -> Column:
@@ -112,13 +121,13 @@ def _similar_to_earlier(lines: DataFrame, similarity: float) -> DataFrame:
     is_rarest = F.col("at") <= F.col("n") - _needed_overlap(F.col("n"), F.col("n"), similarity)
     same_word = Window.partitionBy("word").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     row = F.struct(*PLACE, "n", "at", "parity0", "parity1")
-    met = rows.where(is_rarest).select(row.alias("own"), F.first(row).over(same_word).alias("first"))
+    met = rows.where(is_rarest & (_level("word") >= FREQUENT)).select(row.alias("own"), F.first(row).over(same_word).alias("first"))
     later = (F.col("own.doc_id") != F.col("first.doc_id")) | (F.col("own.line_no") != F.col("first.line_no"))
     settled = cut_lineage(_verified(met.where(later & _may_match("own", "first", similarity)).select(*_place_pair("own", "first")), lines, similarity), "similar-lines")
 
     # A settled line needs no further partner, but may be one.
     maybe = in_filter(hash_filter(settled.select(F.xxhash64(*PLACE).alias("h"))), F.xxhash64(*PLACE))
-    known = rows.where(maybe).join(settled.withColumn("done", F.lit(True)), PLACE, "left").select(rows.columns + [F.coalesce("done", F.lit(False)).alias("settled")])
+    known = rows.where(maybe).join(settled.withColumn("done", F.lit(True)), PLACE, "left").select(*rows.columns, F.coalesce("done", F.lit(False)).alias("settled"))
     marked = rows.where(~maybe).withColumn("settled", F.lit(False)).unionByName(known)
     # Both sides are the same rows, so that one shuffle serves both. The join would
     # add its own null checks to each side, and so tell them apart, but for these.
@@ -142,7 +151,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     remove none. Rows that repeat a doc_id count as one document, whose equal
     lines at equal places are the same line.
     """
-    lines, copies = _distinct_texts(_lines(docs))
+    lines, copies = _distinct_texts(docs)
     gone = copies.unionByName(_similar_to_earlier(lines, similarity))
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 

@@ -39,7 +39,7 @@ def id_sample(df: DataFrame, n: int) -> DataFrame:
     return df.where(h <= last).limit(n) if last is not None else df.limit(0)
 
 
-def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+def cut_lineage(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The frame written to the shared folder and read back, so that later
     jobs, and tasks of lost executors, start from the files. Shuffle files of
     the write are removed when it ends, since nothing reads them again."""
@@ -47,7 +47,7 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
@@ -102,11 +102,11 @@ def hash_levels(hashes: DataFrame, log2_buckets: int = 21) -> Column:
     empty = spark.range(0, words, 1, 1).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("levels"))
     rows = packed.unionByName(empty).groupBy("word").agg(F.sum("levels").alias("levels"))
     ordered = F.sort_array(F.collect_list(F.struct("word", "levels")))
-    return rows.agg(F.transform(ordered, lambda x: x["levels"]).alias("table")).scalar()
+    # One byte for each bucket, so that a lookup is a single step.
+    levels = F.transform(ordered, lambda x: F.array(*[F.shiftrightunsigned(x["levels"], 8 * i).bitwiseAND(127).cast("tinyint") for i in range(8)]))
+    return rows.agg(F.flatten(levels).alias("table")).scalar()
 
 
 def level_of(table: Column, h: Column, log2_buckets: int = 21) -> Column:
     """The level of the hash ``h`` in ``hash_levels``'s table, as a bigint."""
-    word = F.get(table, F.shiftrightunsigned(h, 64 - log2_buckets + 3).cast("int"))
-    shift = F.shiftrightunsigned(h, 64 - log2_buckets).bitwiseAND(7).cast("int") * 8
-    return F.call_function("shiftrightunsigned", word, shift).bitwiseAND(127)
+    return F.get(table, F.shiftrightunsigned(h, 64 - log2_buckets).cast("int")).cast("long")
