@@ -5,6 +5,9 @@ one-edit neighbours over a whole alphabet. So letters are first hashed to a few
 symbols. One edit of a word is at most one edit of its reduced form, and over a
 few symbols all such edits are few; joined with the reduced vocabulary they
 propose every pair of near words, which the words themselves then confirm.
+
+Every join here has sides that grow with the vocabulary and are far larger than
+their files suggest, so all are merge joins: none is ever sent whole to each task.
 """
 
 from __future__ import annotations
@@ -136,7 +139,7 @@ def near_words(words: DataFrame) -> DataFrame:
     edits = reduced.select("word", F.explode(_half_neighbourhoods("reduced")).alias("reduced"))
     others = reduced.select(F.col("word").alias("near"), "reduced")
     # Equal reduced words meet from both sides; other pairs meet once, or twice if two edits lead to the same word.
-    pairs = edits.join(others, "reduced").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    pairs = edits.join(others.hint("merge"), "reduced").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     ordered = pairs.select(F.least("word", "near").alias("a"), F.greatest("word", "near").alias("b")).distinct()
     return ordered.select(F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")), F.struct(F.col("b").alias("word"), F.col("a").alias("near")))).alias("p")).select("p.*")
 
@@ -147,7 +150,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     links = cut_lineage(forms.select("word", F.col("form").alias("root")), "word-roots")
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = cut_lineage(links.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
+        links = cut_lineage(links.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         if links.where("moved").isEmpty():
             return links.drop("moved")
         links = links.drop("moved")
@@ -163,15 +166,15 @@ def spelling_variants(words: DataFrame, min_ratio: float = 2) -> DataFrame:
     distinct, as ``vocabulary`` returns them. An empty table gives an empty one.
     """
     words = cut_lineage(words.select("word", "n"), "words")
-    counted = near_words(words).join(words.withColumnsRenamed({"word": "near", "n": "near_n"}), "near")
+    counted = near_words(words).join(words.withColumnsRenamed({"word": "near", "n": "near_n"}).hint("merge"), "near")
     best = F.min(F.struct((-F.col("near_n")).alias("minus_n"), "near"))
     found = counted.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     has_form = -F.col("best.minus_n") >= min_ratio * F.col("n")
     formed = cut_lineage(
-        words.join(found, "word", "left").select(
+        words.join(found.hint("merge"), "word", "left").select(
             "word", F.when(has_form, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(has_form, -F.col("best.minus_n")).alias("form_n")
         ),
         "word-forms",
     )
     roots = _roots(formed.where("form is not null"))
-    return formed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return formed.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -60,3 +60,12 @@ def test_job_counts_words_and_slips(spark, tmp_path):
     assert rows(jobs.spelling_groups(spark, str(tmp_path))) == expected(counts)
     few = spellings.vocabulary(docs_of(spark, odd), slip_one_in=97, max_kept=2)
     assert {r.word: r.n for r in few.collect()} == counts
+
+
+def test_no_join_sends_the_vocabulary_to_every_task(spark, tmp_path):
+    """The files of these words are small enough for Spark to broadcast them."""
+    words = [(f"{a}{b}writing", 3) for a in "abcdefgh" for b in "abcdefgh"]
+    spark.createDataFrame(words, "word string, n long").write.parquet(f"{tmp_path}/words")
+    stored = spark.read.parquet(f"{tmp_path}/words")
+    for found in (spellings.near_words(stored), spellings.spelling_variants(stored)):
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
