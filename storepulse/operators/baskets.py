@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storepulse.storage import materialize
 
 BLOCK = 500  # items of one basket that meet in one place
+PAIRS_AT_ONCE = 1_000_000  # pairs that a task forms, which bounds the counts it holds
 
 
 def _pairs(items: DataFrame) -> DataFrame:
@@ -16,19 +17,26 @@ def _pairs(items: DataFrame) -> DataFrame:
 
     A basket of k items has k * k / 2 pairs. Its items are dealt into blocks, and
     each two blocks meet under a key of their own, so that even one huge basket is
-    spread over many tasks and each holds a bounded part of it.
+    spread over many tasks and each holds a bounded part of it. There are as many
+    tasks as the pairs need.
     """
-    sizes = items.groupBy("basket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    spark = items.sparkSession
+    sizes = items.groupBy("basket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
-    dealt = items.join(sizes, "basket").select("basket", "item", "blocks", block.alias("block"))
+    sized = items.join(sizes, "basket").withColumn("blocks", blocks)
+    dealt = materialize(spark, sized.select("basket", "item", "size", "blocks", block.alias("block")))
+    n_pairs = dealt.agg(F.sum(F.col("size") - 1)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, n_pairs // 2 // PAIRS_AT_ONCE + 1)
 
     def meeting(first: Column, last: Column) -> Column:
         return F.explode(F.sequence(first, last))
 
     left = dealt.select("basket", F.col("item").alias("left"), F.col("block").alias("one"), meeting(F.col("block"), F.col("blocks") - 1).alias("two"))
     right = dealt.select("basket", F.col("item").alias("right"), F.col("block").alias("two"), meeting(F.lit(0), F.col("block")).alias("one"))
+    key = ["basket", "one", "two"]
     once = (F.col("one") < F.col("two")) | (F.col("left") < F.col("right"))
-    met = left.join(right, ["basket", "one", "two"]).where(once)
+    met = left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key).where(once)
     return met.select(F.least("left", "right").alias("item_a"), F.greatest("left", "right").alias("item_b"))
 
 

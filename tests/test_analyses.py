@@ -145,3 +145,11 @@ def test_each_files_types_follow_its_own_header(spark):
         ("c", "Store"): ("string", False), ("c", "Date"): ("string", False),
         ("d", "IsHoliday"): ("boolean", True), ("d", "CPI"): ("double", True),
     }
+
+
+def test_pairs_are_formed_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_AT_ONCE", 10, raising=False)
+    items = spark.range(40).selectExpr("1L as basket", "id as item")
+    pairs = baskets._pairs(items)
+    assert pairs.count() == pairs.distinct().count() == 40 * 39 // 2
+    assert pairs.rdd.getNumPartitions() >= 40 * 39 // 2 // 10
