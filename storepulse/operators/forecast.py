@@ -51,27 +51,29 @@ def past_sales_features(amounts: DataFrame, conditions: DataFrame, stores: DataF
     )
 
 
-def seasons(amounts: DataFrame) -> DataFrame:
-    """``week`` of the year and ``season``, its usual share of a series' level. At
-    most 53 rows; medians over all series are sketched, as their groups are large."""
-    typical = F.median("weekly_sales").over(Window.partitionBy(*SERIES))
-    ratios = amounts.select("date", "weekly_sales", typical.alias("typical")).where("typical > 0")
-    ratio = F.percentile_approx(F.col("weekly_sales") / F.col("typical"), 0.5, 10_000)
-    return ratios.groupBy(F.weekofyear("date").alias("week")).agg(ratio.alias("season")).where("season > 0")
+def by_series(amounts: DataFrame) -> DataFrame:
+    """One row per series with its ``amounts``, a map from date to amount. All that
+    a forecast needs of a series is worked out within its row, so the amounts are
+    shuffled once, however many forecasts are made."""
+    dated = F.collect_list(F.struct("date", "weekly_sales"))
+    return amounts.groupBy(*SERIES).agg(F.map_from_entries(dated).alias("amounts"))
 
 
-def with_season(rows: DataFrame, season: DataFrame) -> DataFrame:
-    of_week = F.broadcast(season.withColumnRenamed("week", "_week"))
-    return rows.join(of_week, F.weekofyear("date") == F.col("_week"), "left").drop("_week").fillna(1.0, "season")
+def _median(values: Column) -> Column:
+    ordered, n = F.sort_array(values), F.size(values)
+    return F.get(ordered, ((n - 1) / 2).cast("int")) * 0.5 + F.get(ordered, (n / 2).cast("int")) * 0.5
 
 
-def levels(amounts: DataFrame, season: DataFrame, origin: dt.date) -> DataFrame:
-    """Each series' ``level`` without the season, and its mean over the last 13
-    weeks up to ``origin`` as a ratio to it, ``recent`` (1 without such weeks)."""
-    plain = with_season(amounts, season).withColumn("plain", F.col("weekly_sales") / F.col("season"))
-    is_recent = F.col("date") > F.date_sub(F.lit(origin), 7 * WEEKS_AHEAD)
-    level = plain.groupBy(*SERIES).agg(F.median("plain").alias("level"), F.avg(F.when(is_recent, F.col("plain"))).alias("recent"))
-    return level.withColumn("recent", _ratio(F.col("recent"), F.col("level")))
+def seasons(past: DataFrame) -> Column:
+    """The usual share of a series' level by week of the year, as an array; 1 for
+    weeks without any. ``past`` holds each series' entries of date and amount.
+    Medians over all series are sketched, as their groups are large."""
+    levelled = past.withColumn("typical", _median(F.col("past.value"))).where("typical > 0")
+    ratios = levelled.select("typical", F.inline("past").alias("date", "weekly_sales"))
+    ratio = F.percentile_approx(F.col("weekly_sales") / F.col("typical"), 0.5, 10_000)
+    found = ratios.groupBy(F.weekofyear("date").alias("week")).agg(ratio.alias("season")).where("season > 0")
+    of_week = {r.week: r.season for r in found.collect()}  # at most 53 rows
+    return F.array(*[F.lit(of_week.get(week, 1.0)) for week in range(54)])
 
 
 def _ratio(value: Column, level: Column) -> Column:
@@ -79,37 +81,59 @@ def _ratio(value: Column, level: Column) -> Column:
     return F.coalesce(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(LARGEST_RATIO)), F.lit(1.0))
 
 
-def signals(amounts: DataFrame, conditions: DataFrame, origin: dt.date) -> DataFrame:
+def _coming_weeks(origin: dt.date) -> Column:
+    """The 13 weeks after ``origin`` with a series' ``amount`` of each, and that of
+    364 days earlier, ``year_ago``; null where there is none."""
+    dates = [origin + dt.timedelta(7 * i) for i in range(1, WEEKS_AHEAD + 1)]
+    amount = F.col("amounts")
+    return F.inline(F.array(*[
+        F.struct(F.lit(d).alias("date"), amount[F.lit(d)].alias("amount"), amount[F.lit(d - dt.timedelta(364))].alias("year_ago"))
+        for d in dates
+    ]))
+
+
+def signals(series: DataFrame, conditions: DataFrame, origin: dt.date) -> DataFrame:
     """A row per series and week of the 13 after ``origin``, with its expected
-    sales (``level`` and ``season``) and the regression's inputs. Only amounts up
-    to ``origin`` are read; store conditions are those of the week itself."""
-    history = amounts.where(F.col("date") <= F.lit(origin))
-    season = seasons(history)
-    weeks = F.explode(F.array(*[F.lit(origin + dt.timedelta(7 * i)) for i in range(1, WEEKS_AHEAD + 1)]))
-    rows = with_season(levels(history, season, origin).withColumn("date", weeks), season)
-    year_ago = with_season(history, season).select(*SERIES, F.date_add("date", 364).alias("date"), (F.col("weekly_sales") / F.col("season")).alias("year_ago"))
+    sales (``level`` and ``season``) and the regression's inputs: the mean of the
+    last 13 weeks and last year's amount as ratios to the level (1 without any),
+    and whether it is a holiday. These come only from amounts up to ``origin``, and
+    the store's conditions of the week itself. ``amount`` is what the week sold."""
+    past = series.withColumn("past", F.filter(F.map_entries("amounts"), lambda w: w["key"] <= F.lit(origin))).where(F.size("past") > 0)
+    season = seasons(past)
+
+    def season_of(date: Column) -> Column:
+        return F.get(season, F.weekofyear(date))
+
+    since = F.lit(origin - dt.timedelta(7 * WEEKS_AHEAD))
+    plain = F.transform("past", lambda w: F.struct(w["key"].alias("date"), (w["value"] / season_of(w["key"])).alias("amount")))
+    latest = F.filter("plain", lambda w: w["date"] > since)
+    total = F.aggregate(latest, F.lit(0.0), lambda done, w: done + w["amount"])
+    levels = past.withColumn("plain", plain).select(
+        *SERIES, "amounts", _median(F.col("plain.amount")).alias("level"), F.try_divide(total, F.size(latest)).alias("recent")
+    )
+    rows = levels.select(*SERIES, "level", _ratio(F.col("recent"), F.col("level")).alias("recent"), _coming_weeks(origin))
+    year_ago = F.col("year_ago") / season_of(F.date_sub("date", 364))
+    rows = rows.withColumns({"season": season_of(F.col("date")), "last_year": _ratio(year_ago, F.col("level"))}).drop("year_ago")
     holidays = conditions.select("store_id", "date", F.col("is_holiday").cast("double").alias("holiday"))
-    joined = rows.join(year_ago, [*SERIES, "date"], "left").join(holidays, ["store_id", "date"], "left").fillna(0.0, "holiday")
-    return joined.withColumn("last_year", _ratio(F.col("year_ago"), F.col("level"))).drop("year_ago")
+    return rows.join(holidays, ["store_id", "date"], "left").fillna(0.0, "holiday")
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=SIGNALS, outputCol="signals").transform(rows)
 
 
-def fit(amounts: DataFrame, conditions: DataFrame, latest: dt.date) -> LinearRegressionModel:
+def fit(series: DataFrame, conditions: DataFrame, latest: dt.date) -> LinearRegressionModel:
     """The regression, learnt from the amounts up to ``latest``: it forecasts the
     last 13 weeks and the same weeks a year before, each from what came earlier.
     Huber's loss keeps single odd weeks from deciding. With no week to learn from
     the model forecasts level times season."""
-    tests = [signals(amounts, conditions, latest - dt.timedelta(days)) for days in (91, 455)]
-    rows = reduce(DataFrame.unionByName, tests).where("level > 0")
-    actual = amounts.where(F.col("date") <= F.lit(latest)).select(*SERIES, "date", "weekly_sales")
-    known = rows.join(actual, [*SERIES, "date"]).withColumn("ratio", _ratio(F.col("weekly_sales") / F.col("season"), F.col("level")))
+    tests = [signals(series, conditions, latest - dt.timedelta(days)) for days in (91, 455)]
+    rows = reduce(DataFrame.unionByName, tests).where("level > 0 and amount is not null")
+    known = rows.withColumn("ratio", _ratio(F.col("amount") / F.col("season"), F.col("level")))
     examples = _vectors(known).select("signals", "ratio").persist()
     try:
         if examples.isEmpty():
-            examples = _vectors(amounts.sparkSession.createDataFrame([(1.0, 1.0, 0.0, 1.0)], [*SIGNALS, "ratio"]))
+            examples = _vectors(series.sparkSession.createDataFrame([(1.0, 1.0, 0.0, 1.0)], [*SIGNALS, "ratio"]))
         return LinearRegression(featuresCol="signals", labelCol="ratio", predictionCol="ratio_forecast", loss="huber", regParam=0.001).fit(examples)
     finally:
         examples.unpersist()
@@ -123,14 +147,13 @@ def predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
     return model.transform(_vectors(rows)).select(*SERIES, "date", forecast.alias("forecast"))
 
 
-def forecast_errors(forecasts: DataFrame, amounts: DataFrame) -> DataFrame:
-    """One row: the weeks that have an amount now and 364 days earlier, and the
-    sums of absolute errors of the forecast and of repeating last year's amount."""
-    actual = amounts.select(*SERIES, "date", "weekly_sales")
-    year_ago = actual.select(*SERIES, F.date_add("date", 364).alias("date"), F.col("weekly_sales").alias("year_ago"))
-    both = forecasts.join(actual, [*SERIES, "date"]).join(year_ago, [*SERIES, "date"])
-    return both.agg(
+def forecast_errors(forecasts: DataFrame, series: DataFrame, origin: dt.date) -> DataFrame:
+    """One row for the ``forecasts`` made at ``origin``: the weeks that have an
+    amount now and 364 days earlier, and the sums of absolute errors of the
+    forecast and of repeating last year's amount."""
+    both = series.select(*SERIES, _coming_weeks(origin)).where("amount is not null and year_ago is not null")
+    return forecasts.join(both, [*SERIES, "date"]).agg(
         F.count(F.lit(1)).alias("n_weeks"),
-        F.sum(F.abs(F.col("weekly_sales") - F.col("forecast"))).alias("forecast_error"),
-        F.sum(F.abs(F.col("weekly_sales") - F.col("year_ago"))).alias("year_ago_error"),
+        F.sum(F.abs(F.col("amount") - F.col("forecast"))).alias("forecast_error"),
+        F.sum(F.abs(F.col("amount") - F.col("year_ago"))).alias("year_ago_error"),
     )

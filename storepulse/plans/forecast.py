@@ -36,13 +36,16 @@ def forecast_job(spark: SparkSession, sales: DataFrame, features: DataFrame, fol
     feed.current_amounts(sales).write.parquet(f"{folder}/amounts")
     feed.store_conditions(features).select("store_id", "date", "is_holiday").write.parquet(f"{folder}/conditions")
     amounts, conditions = spark.read.parquet(f"{folder}/amounts"), spark.read.parquet(f"{folder}/conditions")
+    forecast.by_series(amounts).write.parquet(f"{folder}/series")
+    series = spark.read.parquet(f"{folder}/series")
     latest = amounts.agg(F.max("date")).first()[0] or dt.date(1970, 1, 1)
-    for name, origin in (("test", latest - dt.timedelta(91)), ("forecast", latest)):
-        model = forecast.fit(amounts, conditions, origin)
+    cutoff = latest - dt.timedelta(91)
+    for name, origin in (("test", cutoff), ("forecast", latest)):
+        model = forecast.fit(series, conditions, origin)
         model.save(f"{folder}/{'model' if name == 'forecast' else 'test_model'}")
-        forecast.predict(model, forecast.signals(amounts, conditions, origin)).write.parquet(f"{folder}/{name}")
+        forecast.predict(model, forecast.signals(series, conditions, origin)).write.parquet(f"{folder}/{name}")
     test = spark.read.parquet(f"{folder}/test")
-    forecast.forecast_errors(test, amounts).write.parquet(f"{folder}/errors")
+    forecast.forecast_errors(test, series, cutoff).write.parquet(f"{folder}/errors")
     return test
 
 

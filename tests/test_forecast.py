@@ -67,3 +67,16 @@ def test_few_or_no_amounts_still_give_forecasts(spark, tmp_path):
     assert len(rows) == 26
     assert {r.forecast for r in rows if r.dept == 1} == {-5.0}
     assert all(r.forecast > 0 for r in rows if r.dept == 2)
+
+
+def test_signals_come_from_a_series_own_row(spark, tmp_path):
+    start = dt.date(2020, 1, 3)
+    amounts = [(1, 1, start + dt.timedelta(7 * i), 10.0 + i % 3) for i in range(80)]
+    forecast.by_series(spark.createDataFrame(amounts, "store_id long, dept int, date date, weekly_sales double")).write.parquet(f"{tmp_path}/series")
+    spark.createDataFrame([(1, start, True)], "store_id long, date date, is_holiday boolean").write.parquet(f"{tmp_path}/conditions")
+    origin = amounts[65][2]
+    found = forecast.signals(spark.read.parquet(f"{tmp_path}/series"), spark.read.parquet(f"{tmp_path}/conditions"), origin)
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.orderBy("date").collect()
+    assert [(r.date, r.amount) for r in rows] == [(a[2], a[3]) for a in amounts[66:79]]
+    assert all(r.level == pytest.approx(11, rel=0.1) and r.last_year == pytest.approx(1, rel=0.2) and r.recent == pytest.approx(1, rel=0.1) for r in rows)
