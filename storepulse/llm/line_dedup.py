@@ -15,17 +15,19 @@ with all others. Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.shared import cut_lineage, free_name, hash_filter, hash_levels, in_filter, level_of, one_bit
+from storepulse.llm.shared import cut_lineage, free_name, hash_filter, hash_levels, in_filter, level_of
 from storepulse.operators.joins import keys_present
 
 PLACE = ["doc_id", "line_no"]
 OTHER_SPACE = "\t\r\v\f"
 FREQUENT = 16  # the level of words found 16 times: rarer ones pair few lines
+LONG = 64  # words from which a line needs the finer parity
 SLACK = 1e-9  # keeps ceil() from rounding up what is whole but for rounding errors
 
 
@@ -68,8 +70,9 @@ def _level(word: str) -> Column:
 
 
 def _rare_words(lines: DataFrame, similarity: float) -> DataFrame:
-    """A row for each word by which a line may find a similar one: its place
-    ``at`` in the line's order, and the line's place, size and parity."""
+    """For each line the ``words`` by which it may find a similar one, without
+    those of no other line, which come first in its order and which ``skipped``
+    counts, and the line's place, size and parity."""
     counts = hash_levels(lines.select(F.explode(F.split("line", " ")).alias("word")).select(F.xxhash64("word").alias("h")), 23)
 
     def by_rarity(h: Column) -> Column:
@@ -80,27 +83,50 @@ def _rare_words(lines: DataFrame, similarity: float) -> DataFrame:
     hashes = F.array_remove(F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
     ordered = lines.withColumn("counts", counts).select(*PLACE, F.sort_array(F.transform(hashes, by_rarity)).alias("words"))
 
-    def parity(half: int) -> Column:
-        return F.aggregate("words", F.lit(0).cast("long"), lambda done, word: done.bitwiseXOR(one_bit(word, half)))
+    def parity(of: Callable[[Column], Column]) -> Column:
+        bit = lambda word: F.call_function("shiftleft", of(word), word.bitwiseAND(63).cast("int"))
+        return F.aggregate("words", F.lit(0).cast("long"), lambda done, word: done.bitwiseXOR(bit(word)))
 
-    sized = ordered.select("*", F.size("words").alias("n"), parity(0).alias("parity0"), parity(1).alias("parity1"))
-    prefix = F.slice("words", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - SLACK).cast("int") + 1)
-    rows = sized.select(*PLACE, "n", "parity0", "parity1", F.posexplode(prefix).alias("at", "word"))
-    return rows.where(_level("word") > 0)  # a word of one line only finds nothing
+    n = F.size("words")
+    every, half = parity(lambda _: F.lit(1).cast("long")), parity(lambda word: F.shiftright(word, 6).bitwiseAND(1))
+    rarest = F.slice("words", F.lit(1), n - F.ceil(n * similarity - SLACK).cast("int") + 1)
+    sized = ordered.select(*PLACE, n.alias("n"), every.alias("parity"), F.when(n >= LONG, half).otherwise(0).alias("half_parity"), rarest.alias("rarest"))
+    shared = sized.withColumn("words", F.filter("rarest", lambda word: _level(word) > 0))
+    return shared.withColumn("skipped", F.size("rarest") - F.size("words")).drop("rarest")
+
+
+def _by_word(found: DataFrame, settled: Column) -> DataFrame:
+    """A row for each of those words. Rows are many, so small numbers share a
+    column: ``line`` is twice the line's number, plus one if it is settled, and
+    ``span`` has the line's size above the word's place in its order."""
+    words = found.select("*", settled.cast("long").alias("settled"), F.posexplode("words").alias("i", "word"))
+    line = F.col("line_no").cast("long") * 2 + F.col("settled")
+    span = F.shiftleft(F.col("n").cast("long"), 32) + F.col("skipped") + F.col("i")
+    return words.select("word", "doc_id", line.alias("line"), span.alias("span"), "parity", "half_parity")
+
+
+def _size(row: str) -> Column:
+    return F.shiftright(f"{row}.span", 32)
+
+
+def _at(row: str) -> Column:
+    return F.col(f"{row}.span").bitwiseAND((1 << 32) - 1)
 
 
 def _may_match(a: str, b: str, similarity: float) -> Column:
     """The length, positional and parity filters for two rows of one word."""
-    n, m, i, j = (F.col(f"{x}.{c}") for c in ("n", "at") for x in (a, b))
+    n, m, i, j = _size(a), _size(b), _at(a), _at(b)
     needed = _needed_overlap(n, m, similarity)
     lengths = F.least(n, m) >= F.greatest(n, m) * similarity - SLACK
     places = F.least(i, j) + F.least(n - i, m - j) >= needed
-    differing = [F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in ("parity0", "parity1")]
-    return lengths & places & (differing[0] + differing[1] <= n + m - 2 * needed)
+    every, half = (F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}")) for p in ("parity", "half_parity"))
+    most = n + m - 2 * needed
+    finer = (F.least(n, m) < LONG) | (F.bit_count(half) + F.bit_count(every.bitwiseXOR(half)) <= most)
+    return lengths & places & (F.bit_count(every) <= most) & finer
 
 
 def _place_pair(a: str, b: str) -> list[Column]:
-    return [F.col(f"{x}.{c}").alias(prefix + c) for x, prefix in ((a, ""), (b, "other_")) for c in PLACE]
+    return [c for x, prefix in ((a, ""), (b, "other_")) for c in (F.col(f"{x}.doc_id").alias(f"{prefix}doc_id"), F.shiftright(f"{x}.line", 1).cast("int").alias(f"{prefix}line_no"))]
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -116,29 +142,33 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 
 def _similar_to_earlier(lines: DataFrame, similarity: float) -> DataFrame:
     """Places of the lines, each text once, that have a similar earlier line."""
-    rows = cut_lineage(_rare_words(lines, similarity), "rare-words")
+    found = cut_lineage(_rare_words(lines, similarity), "rare-words")
+    rows = _by_word(found, F.lit(False)).select("word", F.struct("doc_id", "line", "span", "parity", "half_parity").alias("own"))
     # The shorter line of a similar pair has a shared word among even fewer of its first.
-    is_rarest = F.col("at") <= F.col("n") - _needed_overlap(F.col("n"), F.col("n"), similarity)
-    same_word = Window.partitionBy("word").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row = F.struct(*PLACE, "n", "at", "parity0", "parity1")
-    met = rows.where(is_rarest & (_level("word") >= FREQUENT)).select(row.alias("own"), F.first(row).over(same_word).alias("first"))
-    later = (F.col("own.doc_id") != F.col("first.doc_id")) | (F.col("own.line_no") != F.col("first.line_no"))
+    is_rarest = _at("own") <= _size("own") - _needed_overlap(_size("own"), _size("own"), similarity)
+    same_word = Window.partitionBy("word").orderBy("own").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = rows.where(is_rarest & (_level("word") >= FREQUENT)).select("own", F.first("own").over(same_word).alias("first"))
+    later = (F.col("own.doc_id") != F.col("first.doc_id")) | (F.col("own.line") != F.col("first.line"))
     settled = cut_lineage(_verified(met.where(later & _may_match("own", "first", similarity)).select(*_place_pair("own", "first")), lines, similarity), "similar-lines")
 
     # A settled line needs no further partner, but may be one.
     maybe = in_filter(hash_filter(settled.select(F.xxhash64(*PLACE).alias("h"))), F.xxhash64(*PLACE))
-    known = rows.where(maybe).join(settled.withColumn("done", F.lit(True)), PLACE, "left").select(*rows.columns, F.coalesce("done", F.lit(False)).alias("settled"))
-    marked = rows.where(~maybe).withColumn("settled", F.lit(False)).unionByName(known)
+    known = found.where(maybe).join(settled.withColumn("done", F.lit(True)), PLACE, "left").select(*found.columns, F.coalesce("done", F.lit(False)).alias("done"))
+    marked = _by_word(found.where(~maybe).withColumn("done", F.lit(False)).unionByName(known), F.col("done"))
     # Both sides are the same rows, so that one shuffle serves both. The join would
     # add its own null checks to each side, and so tell them apart, but for these.
     marked = marked.where(keys_present(marked.columns))
     short, long = marked.alias("short"), marked.alias("long")
-    short_place, long_place = (F.struct(*[f"{side}.{c}" for c in PLACE]) for side in ("short", "long"))
-    is_shorter = (F.col("short.n") < F.col("long.n")) | ((F.col("short.n") == F.col("long.n")) & (short_place < long_place))
-    is_open = ~F.when(long_place < short_place, F.col("short.settled")).otherwise(F.col("long.settled"))
-    is_early = F.col("short.at") <= F.col("short.n") - _needed_overlap(F.col("short.n"), F.col("long.n"), similarity)
-    rest = short.join(long, (F.col("short.word") == F.col("long.word")) & is_shorter & is_early & (short_place != long_place) & is_open & _may_match("short", "long", similarity))
-    pairs = rest.select(F.greatest(short_place, long_place).alias("own"), F.least(short_place, long_place).alias("other"))
+    n, m = _size("short"), _size("long")
+    same_doc = F.col("short.doc_id") == F.col("long.doc_id")
+    is_first = (F.col("short.doc_id") < F.col("long.doc_id")) | (same_doc & (F.col("short.line") < F.col("long.line")))
+    is_other = ~same_doc | (F.col("short.line") != F.col("long.line"))
+    is_shorter = (n < m) | ((n == m) & is_first)
+    is_open = F.when(is_first, F.col("long.line")).otherwise(F.col("short.line")).bitwiseAND(1) == 0
+    is_early = _at("short") <= n - _needed_overlap(n, m, similarity)
+    rest = short.join(long, (F.col("short.word") == F.col("long.word")) & is_shorter & is_early & is_other & is_open & _may_match("short", "long", similarity))
+    ends = [F.struct(*[F.col(f"{side}.{c}") for c in ("doc_id", "line")]) for side in ("short", "long")]
+    pairs = rest.select(F.greatest(*ends).alias("own"), F.least(*ends).alias("other"))
     return settled.unionByName(_verified(pairs.select(*_place_pair("own", "other")), lines, similarity))
 
 

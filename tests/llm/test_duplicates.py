@@ -57,6 +57,22 @@ def test_repeated_lines(spark):
         assert found == brute_lines(texts, similarity)
 
 
+def test_repeated_long_lines(spark):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(400)]
+    texts = {}
+    for doc in range(60):
+        line = rng.sample(words, rng.choice((55, 62, 66, 75, 150))) if doc % 4 == 0 else texts[doc - 1].split()
+        for _ in range(rng.randint(0, 9)):
+            line[rng.randrange(len(line))] = rng.choice(words)
+        texts[doc] = " ".join(line[: len(line) - rng.randint(0, 5)])
+    docs = docs_of(spark, texts)
+    found = {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == brute_lines(texts, 0.8) and 10 < len(found) < 60
+    # What is stored grows with the lines, not with their rare words.
+    assert line_dedup._rare_words(line_dedup._lines(docs), 0.8).count() == 60
+
+
 def test_texts_without_repeated_lines(spark):
     docs = docs_of(spark, [(1, "A first line\n\nits own words"), (2, "a FIRST line\nand some news"), (3, "a first line"), (4, None), (None, "a first line")])
     rows = [(r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs).collect()]
