@@ -34,7 +34,8 @@ SLACK = 1e-9  # keeps ceil() from rounding up what is whole but for rounding err
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that has words, with its place and a hash of its text."""
     text = F.lower("text")
-    has_other_space = reduce(Column.__or__, [F.contains(text, F.lit(c)) for c in OTHER_SPACE])
+    # Asked of the text as it is, since lower case would be worked out for each.
+    has_other_space = reduce(Column.__or__, [F.contains(F.col("text"), F.lit(c)) for c in OTHER_SPACE])
     spaced = F.when(has_other_space, F.translate(text, OTHER_SPACE, " " * len(OTHER_SPACE))).otherwise(text)
     placed = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
     return placed.where(F.trim("line") != "").withColumn("hash", F.xxhash64("line"))
