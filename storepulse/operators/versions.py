@@ -39,21 +39,33 @@ def merge_history(history: DataFrame, batch_typed: DataFrame) -> DataFrame:
     keeping the greatest amount) are re-sequenced, so a new load closes the
     previous current version by setting its valid_to. Re-applying a batch
     changes nothing.
+
+    History and batch versions meet in one window per key, so each is read and
+    shuffled for the merge once. The batch is reduced to its versions before,
+    so that a key's repeated rows never reach the window.
     """
     batch_versions = batch_typed.groupBy(*VERSION_KEYS, F.col("loaded_at").alias("valid_from")).agg(
         F.max("weekly_sales").alias("weekly_sales")
     )
-    touched = batch_versions.select(*VERSION_KEYS).distinct()
-    kept = history.join(touched, VERSION_KEYS, "left_anti")
-    stored = history.join(touched, VERSION_KEYS, "left_semi").select(*VERSION_KEYS, "valid_from", "weekly_sales")
-    versions = stored.unionByName(batch_versions).groupBy(*VERSION_KEYS, "valid_from").agg(
-        F.max("weekly_sales").alias("weekly_sales")
+    stored = history.select(*HISTORY_COLUMNS, F.lit(False).alias("_new"))
+    versions = stored.unionByName(batch_versions.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    # Amounts ascend within a load time, so the last row of each load time has the greatest.
+    by_load = Window.partitionBy(*VERSION_KEYS).orderBy("valid_from", "weekly_sales")
+    whole_key = by_load.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sequenced = versions.select(
+        "*",
+        F.max("_new").over(whole_key).alias("_touched"),
+        F.lead("valid_from").over(by_load).alias("_next"),
+        F.lead(F.lit(True), 1, False).over(by_load).alias("_has_next"),
     )
-    nxt = F.lead("valid_from").over(Window.partitionBy(*VERSION_KEYS).orderBy("valid_from"))
-    resequenced = versions.select(*VERSION_KEYS, "weekly_sales", "valid_from", nxt.alias("valid_to")).withColumn(
-        "is_current", F.col("valid_to").isNull()
+    superseded = F.col("_touched") & F.col("_has_next") & F.col("_next").eqNullSafe(F.col("valid_from"))
+    return sequenced.where(~superseded).select(
+        *VERSION_KEYS,
+        "weekly_sales",
+        "valid_from",
+        F.when(F.col("_touched"), F.col("_next")).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.when(F.col("_touched"), F.col("_next").isNull()).otherwise(F.col("is_current")).alias("is_current"),
     )
-    return kept.select(*HISTORY_COLUMNS).unionByName(resequenced.select(*HISTORY_COLUMNS))
 
 
 def month_end_snapshots(act: DataFrame, entity: str = "store_id", date: str = "date") -> DataFrame:

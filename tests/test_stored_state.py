@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.operators import feed, joins
+from storepulse.operators import feed, joins, versions
 from storepulse.plans import retail
 from storepulse.plans.current import StoreRfmRefresh
 from storepulse.storage import read_if_written, shared_root
@@ -59,3 +59,41 @@ def test_checked_rows_land_in_one_table_each(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "clean")).columns == ["id"]
     assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).where(F.col("reject_reason").isNull()).count() == 0
     assert shared_root(spark)
+
+
+HISTORY = "store_id long, dept int, date date, weekly_sales double, valid_from timestamp, valid_to timestamp, is_current boolean"
+
+
+def test_merge_history_changes_only_touched_keys(spark):
+    week, nan = dt.date(2021, 1, 1), float("nan")
+    t1, t2, t3, t4 = (dt.datetime(2021, 1, d) for d in (2, 3, 4, 5))
+    untouched = [
+        (2, 1, week, 5.0, t1, t2, False), (2, 1, week, 5.0, t1, t2, False),  # a repeated version
+        (2, 2, week, 6.0, t1, t3, False),                                    # closed without a successor
+        (None, 1, week, 7.0, t1, None, True), (None, 1, week, 7.5, t1, None, True),
+    ]
+    stored = [
+        (1, 1, week, 1.0, None, t1, False), (1, 1, week, 2.0, t1, t3, False), (1, 1, week, 9.0, t3, None, True),
+        (1, 2, week, None, t1, None, True), (1, 3, week, 4.0, t1, None, True),
+    ]
+    batch = [
+        (1, 1, week, 3.0, None), (1, 1, week, None, t2), (1, 1, week, 8.0, t3), (1, 1, week, nan, t4), (1, 1, week, 1.0, t4),
+        (1, 2, week, 4.0, t1), (1, 3, week, nan, t1), (3, 1, week, None, None), (3, 1, week, None, None),
+    ]
+    want = untouched + [
+        (1, 1, week, 3.0, None, t1, False), (1, 1, week, 2.0, t1, t2, False), (1, 1, week, None, t2, t3, False),
+        (1, 1, week, 9.0, t3, t4, False), (1, 1, week, nan, t4, None, True),
+        (1, 2, week, 4.0, t1, None, True), (1, 3, week, nan, t1, None, True), (3, 1, week, None, None, None, True),
+    ]
+    typed = spark.createDataFrame(batch, "store_id long, dept int, date date, weekly_sales double, loaded_at timestamp")
+    once = versions.merge_history(spark.createDataFrame(untouched + stored, HISTORY), typed)
+    assert sorted(map(str, once.collect())) == sorted(map(str, spark.createDataFrame(want, HISTORY).collect()))
+    assert sorted(map(str, versions.merge_history(once, typed).collect())) == sorted(map(str, once.collect()))
+
+
+def test_merge_history_reads_history_and_batch_once(spark, tmp_path):
+    spark.createDataFrame([], HISTORY).write.parquet(str(tmp_path / "history"))
+    spark.createDataFrame([], SALES).write.parquet(str(tmp_path / "batch"))
+    read = spark.read.parquet
+    merged = versions.merge_history(read(str(tmp_path / "history")), feed.versioned_sales(read(str(tmp_path / "batch"))))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
