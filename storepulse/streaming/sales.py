RFM stream: take all sums from the state store, not from the last stored version

Symptom: after every micro-batch, streaming_rfm_stores loaded and saved its state twice, and read, shuffled and joined the whole previous activity table just to replace the changed sums in it.
Evidence: on 0.67 million sales rows in 8 micro-batches the query had 46 exchanges, 14 sorts and 7 merge joins, read 7.62 million rows, shuffled 7 MB and took 1381 JVM CPU seconds a GB. Of those rows 6.02 million are read to land the feed.
Fix: the stream hands over all sums in complete mode, so each activity version is written straight from the state store, in one pass. A stream stopped before this change resumes from its checkpoint.
Effect: at 1 GB of input CPU 1689 -> 1444 s, shuffle 0.77 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 9.49 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 103 MB; at 6 GB of input CPU 6423 -> 4690 s, shuffle 4.69 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 58.34 -> 56.62 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 104 -> 111 MB; with hot keys, at 1 GB of input CPU 1855 -> 1215 s, shuffle 0.76 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 9.43 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 101 -> 103 MB.

@@ -7,8 +7,8 @@ read are not read again, and sinks write each micro-batch exactly once.
 * :func:`start_sales_ingest` appends typed feed rows to a Parquet table
   (the file sink's log makes each batch's files visible exactly once).
 * :func:`start_store_rfm` keeps exact per-store-and-date sums in Spark's
-  state store and, after every micro-batch, upserts them into a versioned
-  activity table and republishes the store RFM table.
+  state store and, after every micro-batch, writes them as a new version of
+  the activity table and republishes the store RFM table.
 * :func:`start_weekly_type_totals` totals sales per week and store type,
   counts a row only if it arrives within the lateness limit after its week,
   and appends each week once the event-time watermark closes it.
@@ -29,7 +29,6 @@ from storepulse.operators import rfm as rfm_ops
 from storepulse.operators.lines import damage
 from storepulse.sources.landed import SALES_COLUMNS, SALES_FILES, WHOLE_LINE, typed_fields
 from storepulse.sources.parquet import write_parquet
-from storepulse.storage import read_if_written
 
 SALES_FEED_SCHEMA = T.StructType(
     [
@@ -80,14 +79,15 @@ def start_sales_ingest(
 class StoreRfmPublisher:
     """foreachBatch sink of the streaming store RFM.
 
-    Each micro-batch brings the new exact sums of the (store, date) keys it
-    changed. They replace those keys in the activity table, written as a new
-    version ``activity/<batch_id>`` and recorded in ``versions``; the RFM
-    table is then rewritten at ``rfm``. A replayed batch id rebuilds the
-    same version from the same predecessor, so nothing is counted twice.
-    """
+    Each micro-batch brings the exact sums of all (store, date) keys, as the
+    state store holds them. They are written as a new version
+    ``activity/<batch_id>`` of the activity table, the RFM table is rewritten
+    from it at ``rfm``, and the version is recorded in ``versions``. A replayed
+    batch id writes the same version again, so nothing is counted twice.
 
-    COLUMNS = ["store_id", "date", rfm_ops.EXACT]
+    The sums are read from the state store once, by the write of the version:
+    every further use of ``sums`` would load and save the state again.
+    """
 
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
@@ -95,27 +95,15 @@ class StoreRfmPublisher:
     def version(self, batch_id: int) -> str:
         return f"{self.state_dir}/activity/{batch_id:012d}"
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> str | None:
-        log = read_if_written(spark, f"{self.state_dir}/versions")
-        if log is None:
-            return None
-        last = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        return None if last is None else self.version(last)
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        fresh = updates.select(
+    def __call__(self, sums: DataFrame, batch_id: int) -> None:
+        spark = sums.sparkSession
+        activity = sums.select(
             "store_id", "date", F.round(F.col("_sum"), CENTS).alias(rfm_ops.EXACT)
         ).where(F.col(rfm_ops.EXACT).isNotNull())
-        previous = self._previous(spark, batch_id)
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(
-                updates.select("store_id", "date"), ["store_id", "date"], "left_anti"
-            )
-            fresh = kept.select(*self.COLUMNS).unionByName(fresh.select(*self.COLUMNS))
         path = self.version(batch_id)
-        fresh.select(*self.COLUMNS).write.mode("overwrite").parquet(path)
-        write_parquet(rfm_ops.rfm_from_activity(spark.read.parquet(path), "store_id"), f"{self.state_dir}/rfm")
+        activity.write.mode("overwrite").parquet(path)
+        written = spark.read.schema(activity.schema).parquet(path)
+        write_parquet(rfm_ops.rfm_from_activity(written, "store_id"), f"{self.state_dir}/rfm")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
             f"{self.state_dir}/versions"
         )
@@ -136,7 +124,7 @@ def start_store_rfm(
     )
     sums = complete.groupBy("store_id", "date").agg(F.sum(to_exact("weekly_sales")).alias("_sum"))
     writer = (
-        sums.writeStream.outputMode("update")
+        sums.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(StoreRfmPublisher(state_dir))
     )

@@ -64,3 +64,20 @@ def test_weekly_totals_lateness_and_closing(spark, tmp_path):
         (dt.date(2022, 1, 7), "B"): (5.0, 1),
         (dt.date(2022, 3, 5), "A"): (1.0, 1),
     }
+
+
+def test_store_rfm_comes_from_the_checkpoint_alone(spark, tmp_path):
+    """Restarted with an empty state folder, the stream still publishes every store."""
+    feed, ckpt = tmp_path / "feed", str(tmp_path / "ckpt")
+    loaded, nan = T(2022, 1, 30), float("nan")
+    _land(spark, feed, "a", [
+        (1, 1, "07/01/2022", 10.004, False, loaded), (1, 2, "07/01/2022", 0.004, False, loaded),
+        (2, 1, "07/01/2022", 5.0, False, loaded), (2, 1, "07/01/2022", 5.0, False, loaded),  # a repeat counts as it stands
+        (None, 1, "07/01/2022", 1.0, False, loaded), (3, 1, "7/1/2022", 1.0, False, loaded),
+        (3, 1, "07/01/2022", None, False, loaded), (3, 1, "07/01/2022", nan, False, loaded), (3, 1, None, 1.0, False, loaded),
+    ])
+    streams.start_store_rfm(spark, str(feed), str(tmp_path / "first"), ckpt).awaitTermination()
+    assert sorted(map(tuple, streams.published_store_rfm(spark, str(tmp_path / "first")).collect())) == [(1, 0, 1, 10.01), (2, 0, 1, 10.0)]
+    _land(spark, feed, "b", [(1, 1, "14/01/2022", -3.0, False, loaded), (1, 1, "07/01/2022", 1.0, False, loaded)])
+    streams.start_store_rfm(spark, str(feed), str(tmp_path / "second"), ckpt).awaitTermination()
+    assert sorted(map(tuple, streams.published_store_rfm(spark, str(tmp_path / "second")).collect())) == [(1, 0, 2, 8.01), (2, 7, 1, 10.0)]
